@@ -56,7 +56,7 @@ def year_of_month_key(c: Column | str) -> Column:
 def parse_month(c: Column | str) -> Column:
     """First day of the month named by a month key; NULL for bad text."""
     c = _col(c)
-    return F.when(is_month_key(c), F.try_to_date(c, F.lit("yyyy-MM")))
+    return F.when(is_month_key(c), F.try_to_date(c, "yyyy-MM"))
 
 
 def year_of(d: Column | str) -> Column:
@@ -72,7 +72,7 @@ def leading_date(c: Column | str) -> Column:
     """
     c = _col(c)
     head = F.substring(c, 1, 10)
-    return F.when(c.rlike(DATE_PREFIX_PATTERN), F.try_to_date(head, F.lit("yyyy-MM-dd")))
+    return F.when(c.rlike(DATE_PREFIX_PATTERN), F.try_to_date(head, "yyyy-MM-dd"))
 
 
 def is_valid_datetime(c: Column | str) -> Column:

@@ -35,8 +35,13 @@ def strip_space(c: Column) -> Column:
     return F.regexp_replace(c, r"^\s+|\s+$", "")
 
 
-def read_measure(c: Column | str) -> Column:
-    """Typed double value of one measure's text; NULL when it is unreadable."""
+def read_measure_strict(c: Column | str) -> Column:
+    """Typed double value of one measure's text, checked by pattern.
+
+    The reference form of :func:`read_measure`: every value goes through the
+    number pattern. Slower, kept for tests and for readers who want the rule
+    spelled out.
+    """
     c = F.col(c) if isinstance(c, str) else c
     t = strip_space(c)
     low = F.lower(t)
@@ -52,6 +57,26 @@ def read_measure(c: Column | str) -> Column:
     )
 
 
+def read_measure(c: Column | str) -> Column:
+    """Typed double value of one measure's text; NULL when it is unreadable.
+
+    Spark's own text-to-double cast already trims surrounding white space and
+    reads signed decimals with exponent and type letter, ``NaN`` and
+    ``inf``/``infinity`` in any case, and gives NULL (``try_cast``) for
+    anything else, except that it also reads hexadecimal floating-point text
+    (``0x1p3``), which is refused here, and no signed ``NaN``, which is added.
+    The cast runs in generated code, several times faster than a pattern check
+    on every value.
+    """
+    c = F.col(c) if isinstance(c, str) else c
+    cast = c.try_cast("double")
+    return (
+        F.when(c.contains("x") | c.contains("X"), F.lit(None).cast("double"))
+        .when(cast.isNotNull(), cast)
+        .when(F.lower(strip_space(c)).isin(*NAN_WORDS), F.lit(float("nan")))
+    )
+
+
 def is_unreadable(c: Column | str) -> Column:
     """True when the text is present but does not read as a number.
 

@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteoflow import sources
-from meteoflow.plans import compare, gaps, monthly
+from meteoflow.plans import compare, gaps, landing, maintained, monthly, pairs, regional
+from meteoflow.plans import current as current_plan
 from meteoflow.plans.observations import clean_observations
 
 DEFAULT_YEARS = monthly.DEFAULT_YEARS
@@ -155,3 +156,145 @@ def compare_wind_job(spark: SparkSession, root: str, left_name: str | None = Non
 def compare_extremes_job(spark: SparkSession, root: str, left_name: str | None = None, right_name: str | None = None) -> DataFrame:
     """Monthly lowest and highest temperature of two named series side by side."""
     return _compare_job(compare.compare_extremes, spark, root, left_name, right_name)
+
+
+# --- landing zone: typing, checks, current readings --------------------------------------
+
+# Arrival-period size of one incremental batch.
+BATCH_PERIOD = "year"
+
+
+def typed(spark: SparkSession, root: str) -> DataFrame:
+    """Typed lines with the registered station of their file."""
+    return landing.typed_lines(sources.readings(spark, root), sources.uploads(spark, root))
+
+
+def ingest_readings_job(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Type every delivered line, attach its file's station, write it by month.
+
+    Writes to ``target`` (a fresh folder below the shared work folder when not
+    given) and returns the written table.
+    """
+    target = target or sources.fresh_dir(spark, "ingest_readings")
+    landing.write_by_month(typed(spark, root), target)
+    return landing.read_by_month(spark, target)
+
+
+def incremental_ingest_job(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Ingest files batch by batch in arrival order; resumable; returns the table."""
+    target = target or sources.fresh_dir(spark, "incremental_ingest")
+    maintained.ingest_incrementally(
+        spark, sources.readings(spark, root), sources.uploads(spark, root, ("upload_id", "station_id")), target, BATCH_PERIOD
+    )
+    return maintained.read_ingested(spark, target)
+
+
+def validate_uploads_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per delivered file: line counts and failures per basic check."""
+    return landing.validate_uploads(
+        sources.readings(spark, root), sources.uploads(spark, root), sources.stations(spark, root, ("station_id", "name"))
+    )
+
+
+def quarantine_readings_job(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Set failing lines aside with reasons; returns the quarantined lines as written."""
+    target = target or sources.fresh_dir(spark, "quarantine")
+    failing, _passing = landing.split_quarantine(sources.readings(spark, root))
+    failing.write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
+def drop_repeated_lines_job(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered lines with lines repeated inside a file kept once."""
+    return landing.drop_repeated_lines(sources.readings(spark, root))
+
+
+def upsert_current_readings_job(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Current reading per station and date, merged batch by batch; returns the table."""
+    target = target or sources.fresh_dir(spark, "current_readings")
+    maintained.upsert_incrementally(
+        spark, sources.readings(spark, root), sources.uploads(spark, root, ("upload_id", "station_id")), target, BATCH_PERIOD
+    )
+    return maintained.read_current(spark, target)
+
+
+def monthly_summary_current_job(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly statistics per registered station over current readings."""
+    return current_plan.monthly_summary_current(current_plan.current_readings(typed(spark, root)))
+
+
+def refresh_monthly_summary_job(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Monthly station summary kept up to date batch by batch; returns the table."""
+    target = target or sources.fresh_dir(spark, "monthly_summary")
+    maintained.refresh_incrementally(
+        spark, sources.readings(spark, root), sources.uploads(spark, root, ("upload_id", "station_id")), target, BATCH_PERIOD
+    )
+    return maintained.read_summary(spark, target)
+
+
+def late_files_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per delivered file, its latest reading date and days until it landed."""
+    return landing.late_files_report(
+        sources.readings(spark, root, ("upload_id", "datetime")), sources.uploads(spark, root)
+    )
+
+
+def unregistered_names_job(spark: SparkSession, root: str) -> DataFrame:
+    """Written station names matching no registered name, with lines and files."""
+    return landing.unregistered_names(
+        sources.readings(spark, root, ("name", "upload_id")), sources.stations(spark, root, ("name",))
+    )
+
+
+def regional_monthly_averages_job(spark: SparkSession, root: str) -> DataFrame:
+    """Mean temperature and humidity per region and month."""
+    return regional.regional_monthly_averages(
+        sources.readings(spark, root, ("upload_id", "datetime", "temp", "humidity")),
+        sources.uploads(spark, root, ("upload_id", "station_id")),
+        sources.stations(spark, root, ("station_id", "region_code")),
+    )
+
+
+def station_coverage_job(spark: SparkSession, root: str) -> DataFrame:
+    """Reported and missing days per registered station and month."""
+    return regional.station_coverage(
+        sources.readings(spark, root, ("upload_id", "datetime")),
+        sources.uploads(spark, root, ("upload_id", "station_id")),
+    )
+
+
+# --- every registered pair -------------------------------------------------------------
+
+
+def _pairs(spark, root):
+    return sources.station_pairs(spark, root, ("pair_id", "left_station_id", "right_station_id"))
+
+
+def pair_daily_gap_job(spark: SparkSession, root: str) -> DataFrame:
+    """Same-date temperature gaps for every registered pair."""
+    return pairs.pair_daily_gap(typed(spark, root), _pairs(spark, root))
+
+
+def pair_monthly_max_gap_job(spark: SparkSession, root: str) -> DataFrame:
+    """Largest same-date temperature gap per registered pair and month."""
+    return pairs.pair_monthly_max_gap(typed(spark, root), _pairs(spark, root))
+
+
+def pair_gap_year_over_year_job(spark: SparkSession, root: str, years: Iterable[int] = DEFAULT_YEARS) -> DataFrame:
+    """Monthly maximum gap per pair and month of year, one column per chosen year."""
+    return pairs.pair_gap_year_over_year(pair_monthly_max_gap_job(spark, root), years)
+
+
+def pair_compare_temperature_job(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly mean temperatures of both stations of every pair."""
+    return pairs.pair_compare_temperature(typed(spark, root), _pairs(spark, root))
+
+
+def pair_compare_wind_job(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly wind measures of both stations of every pair."""
+    return pairs.pair_compare_wind(typed(spark, root), _pairs(spark, root))
+
+
+def pair_compare_extremes_job(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly lowest and highest temperatures of both stations of every pair."""
+    return pairs.pair_compare_extremes(typed(spark, root), _pairs(spark, root))

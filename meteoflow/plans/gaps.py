@@ -80,14 +80,18 @@ def _largest_gap(l_seen: Column) -> Column:
     )
 
 
-def date_max_gap(left: DataFrame, right: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Largest rounded gap per right date (and ``keys``), with the left month.
+def date_extremes(lines: DataFrame, keys: Sequence[str] = (), prefix: str = "") -> DataFrame:
+    """Per (``keys``, datetime): the temperature facts a gap bound needs."""
+    return _date_extremes(lines, keys, prefix)
+
 
-    One row per distinct right (keys, datetime); month and gap are NULL when no
-    left line has that date.
+def gap_from_extremes(r: DataFrame, l_: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Join right (``r_``) and left (``l_``) date extremes one-to-one into gaps.
+
+    One row per right (keys, datetime); month and gap are NULL when no left
+    line has that date.
     """
-    r = _date_extremes(right, keys, "r_")
-    l_ = _date_extremes(left.where(F.col("datetime").isNotNull()), keys, "l_").withColumn("l_seen", F.lit(True))
+    l_ = l_.where(F.col("datetime").isNotNull()).withColumn("l_seen", F.lit(True))
     joined = r.join(l_, [*keys, "datetime"], "left")
     seen = F.coalesce(F.col("l_seen"), F.lit(False))
     return joined.select(
@@ -98,6 +102,13 @@ def date_max_gap(left: DataFrame, right: DataFrame, keys: Sequence[str] = ()) ->
     )
 
 
+def date_max_gap(left: DataFrame, right: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Largest rounded gap per right date (and ``keys``), with the left month."""
+    r = _date_extremes(right, keys, "r_")
+    l_ = _date_extremes(left.where(F.col("datetime").isNotNull()), keys, "l_")
+    return gap_from_extremes(r, l_, keys)
+
+
 def monthly_max_gap(left: DataFrame, right: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Largest rounded same-date temperature gap per month (and ``keys``).
 
@@ -128,7 +139,9 @@ def series_lines(obs: DataFrame, name: str) -> DataFrame:
 
 __all__ = [
     "daily_gap",
+    "date_extremes",
     "date_max_gap",
+    "gap_from_extremes",
     "gap_by_year",
     "gap_year_over_year",
     "monthly_max_gap",
