@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteoflow import sources
-from meteoflow.plans import compare, gaps, landing, maintained, monthly, pairs, regional
+from meteoflow.plans import batch, compare, gaps, landing, maintained, monthly, pairs, regional
 from meteoflow.plans import current as current_plan
 from meteoflow.plans.observations import clean_observations
 
@@ -298,3 +298,39 @@ def pair_compare_wind_job(spark: SparkSession, root: str) -> DataFrame:
 def pair_compare_extremes_job(spark: SparkSession, root: str) -> DataFrame:
     """Monthly lowest and highest temperatures of both stations of every pair."""
     return pairs.pair_compare_extremes(typed(spark, root), _pairs(spark, root))
+
+
+# --- the whole batch job and its chart tables -------------------------------------------
+
+
+def weather_batch_job(
+    spark: SparkSession,
+    root: str,
+    output_root: str | None = None,
+    left_name: str | None = None,
+    right_name: str | None = None,
+) -> DataFrame:
+    """Run the whole batch job over the delivered lines of ``root``.
+
+    Writes the cleaned export, monthly averages, wind, extremes and the pair's
+    monthly maximum gap below ``output_root`` (a fresh folder below the shared
+    work folder when not given) and returns the combined monthly summary.
+    """
+    left_name, right_name = _pair(spark, root, left_name, right_name)
+    output_root = output_root or sources.fresh_dir(spark, "weather_batch")
+    raw = sources.readings(spark, root, ("name", "datetime", "temp", "humidity", "windspeed"))
+    return batch.run_weather_batch(spark, raw, output_root, left_name, right_name)
+
+
+def chart_series_job(
+    spark: SparkSession,
+    root: str,
+    left_name: str | None = None,
+    right_name: str | None = None,
+    years: Iterable[int] = DEFAULT_YEARS,
+) -> DataFrame:
+    """Run the batch job, read its stored results back and align two series for charting."""
+    left_name, right_name = _pair(spark, root, left_name, right_name)
+    output_root = sources.fresh_dir(spark, "weather_batch")
+    weather_batch_job(spark, root, output_root, left_name, right_name)
+    return batch.chart_tables(spark, output_root, left_name, right_name, years)["chart"]

@@ -9,6 +9,7 @@ clobber each other and nothing outside that sub-folder is ever removed.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -19,17 +20,20 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 def shared_root(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
-    Raises when the setting is missing: a machine-local fallback would break as
-    soon as work runs on more than one host.
+    When the setting is missing and Spark runs in local mode (one machine is
+    the whole cluster), a new folder in the machine's temporary area is taken
+    and registered as the checkpoint folder. On a real cluster a missing
+    setting is an error: a machine-local folder would break as soon as work
+    runs on more than one host.
     """
-    root = spark.conf.get(CHECKPOINT_SETTING, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            f"set {CHECKPOINT_SETTING} to a folder every executor can reach before running this job"
-        )
-    return root
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if root:
+        return root
+    if spark.sparkContext.master.startswith("local"):
+        root = tempfile.mkdtemp(prefix="meteoflow-")
+        spark.sparkContext.setCheckpointDir(root)
+        return spark.sparkContext.getCheckpointDir() or root
+    raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder every executor can reach before running this job")
 
 
 def fresh_dir(spark: SparkSession, label: str) -> str:
