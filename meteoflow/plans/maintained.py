@@ -57,7 +57,13 @@ def read_ingested(spark: SparkSession, table: str) -> DataFrame:
     return inc.read_appended(spark, table, TYPED_SCHEMA).select(*TYPED_COLUMNS)
 
 
-def _upsert_step(spark, uploads, table):
+def upsert_step(spark: SparkSession, uploads: DataFrame, table: str):
+    """The merge of one batch of lines into the current-readings ``table``.
+
+    Returns ``step(batch_lines, label)``, which writes the merged month parts
+    below the batch's folder and returns the parts it wrote (to be committed).
+    """
+
     def step(batch_lines: DataFrame, batch: str) -> list:
         typed = typed_lines(batch_lines, uploads).where(
             F.col("station_id").isNotNull() & F.col("datetime").isNotNull()
@@ -80,7 +86,7 @@ def upsert_incrementally(
     max_batches: int | None = None,
 ) -> int:
     """Merge each arrival period's files into the current-readings table."""
-    return inc.run_batches(spark, readings, table, _upsert_step(spark, uploads, table), period, max_batches)
+    return inc.run_batches(spark, readings, table, upsert_step(spark, uploads, table), period, max_batches)
 
 
 def read_current(spark: SparkSession, table: str) -> DataFrame:
@@ -104,7 +110,7 @@ def refresh_incrementally(
     """
     current_table = os.path.join(root, "current")
     summary_table = os.path.join(root, "summary")
-    upsert = _upsert_step(spark, uploads, current_table)
+    upsert = upsert_step(spark, uploads, current_table)
 
     def step(batch_lines: DataFrame, batch: str) -> list:
         if batch in inc.committed_batches(spark, current_table):
