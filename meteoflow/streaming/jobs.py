@@ -211,7 +211,9 @@ def _emit_closed(spark: SparkSession, out: str, epoch_id: int, close_everything:
     emitted = ss.read_epochs(spark, emitted_dir, SUMMARY_SCHEMA, earlier).select("name", "month")
     clock = clock_rows.agg(F.max("seen_until")).first()[0]
     ready = partials if close_everything or clock is None else partials.where(F.col("close_at") <= F.lit(clock))
-    fresh = _final_rows(ready.join(emitted, ["name", "month"], "left_anti"))
+    # NULL names are a series of their own, so the match is NULL-safe.
+    same = ready["name"].eqNullSafe(emitted["name"]) & (ready["month"] == emitted["month"])
+    fresh = _final_rows(ready.join(emitted, same, "left_anti"))
     fresh.write.mode("overwrite").parquet(ss.epoch_dir(emitted_dir, epoch_id))
     ss.commit_epoch(spark, emitted_dir, epoch_id)
 
