@@ -79,3 +79,12 @@ def assert_same_rows(df, con, sql):
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     bad = [(g, w) for g, w in zip(got, want) if not _close(g, w)]
     assert not bad, f"{len(bad)} rows differ, first: {bad[:3]}"
+
+
+def assert_frames_equal(got, want):
+    """Two Spark frames hold the same rows, in any order."""
+    g = _sorted(got.collect())
+    w = _sorted(want.select(*got.columns).collect())
+    assert len(g) == len(w), f"row count {len(g)} != {len(w)}"
+    bad = [(a, b) for a, b in zip(g, w) if not _close(a, b)]
+    assert not bad, f"{len(bad)} rows differ, first: {bad[:3]}"
