@@ -72,7 +72,10 @@ def leading_date(c: Column | str) -> Column:
     """
     c = _col(c)
     head = F.substring(c, 1, 10)
-    return F.when(c.rlike(DATE_PREFIX_PATTERN), F.try_to_date(head, "yyyy-MM-dd"))
+    # After the pattern check the head is exactly yyyy-MM-dd, which the text
+    # to date cast reads strictly (no such day gives NULL) and much faster
+    # than a formatter-based parse.
+    return F.when(c.rlike(DATE_PREFIX_PATTERN), head.try_cast("date"))
 
 
 def is_valid_datetime(c: Column | str) -> Column:
