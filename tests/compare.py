@@ -28,6 +28,8 @@ def duck(root: str):
 
 
 def _plain(v):
+    if isinstance(v, float) and v == 0.0:
+        return 0.0
     if isinstance(v, dt.datetime) and v.tzinfo is not None:
         return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if hasattr(v, "asDict"):
