@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from meteoflow import functions as fn
 from meteoflow import jobs, operators, sources
-from meteoflow.plans import gaps as gap_plan
 from meteoflow.plans import monthly
 
 DEFAULT_YEARS = monthly.DEFAULT_YEARS
