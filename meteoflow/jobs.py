@@ -63,25 +63,46 @@ def _pair(spark, root, left_name, right_name):
 
 # --- typed export and monthly statistics ---------------------------------------------
 
+OBSERVATIONS_SCHEMA = "name string, datetime string, temp double, humidity double, windspeed double"
+AVERAGES_SCHEMA = "name string, month string, avg_temp double, avg_humidity double"
+WIND_SCHEMA = "name string, month string, wind_avg double, wind_sqrt_avg double"
+EXTREMES_SCHEMA = "name string, month string, temp_min double, temp_max double"
+GAP_SCHEMA = "month string, max_difference double"
 
-def clean_observations_job(spark: SparkSession, root: str) -> DataFrame:
-    """Typed five-column observations of every delivered line."""
-    return observations(spark, root)
 
+def _stored_csv(spark, df, schema, label, output, sort_by=()):
+    """Write ``df`` as a CSV folder (replacing it) and return it read back.
+
+    The read-back is re-sorted by ``sort_by``: the folder holds sorted files,
+    but a multi-file read has no defined order.
+    """
+    output = output or sources.fresh_dir(spark, label)
+    sources.csv_sink(df, output)
+    back = sources.result_scan(spark, output, schema)
+    return back.orderBy(*[F.asc_nulls_first(c) for c in sort_by]) if sort_by else back
+
+
+def clean_observations_job(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Export the typed five-column observations of every line as CSV; return them."""
+    return _stored_csv(spark, observations(spark, root), OBSERVATIONS_SCHEMA, "observations", output)
 
-def monthly_averages_job(spark: SparkSession, root: str) -> DataFrame:
-    """Mean temperature and humidity per written station name and month, sorted."""
-    return monthly.monthly_averages(observations(spark, root))
 
+def monthly_averages_job(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Store mean temperature and humidity per station name and month, sorted."""
+    df = monthly.monthly_averages(observations(spark, root))
+    return _stored_csv(spark, df, AVERAGES_SCHEMA, "monthly_averages", output, ("name", "month"))
 
-def monthly_wind_job(spark: SparkSession, root: str) -> DataFrame:
-    """Mean wind speed and its square root per station name and month, sorted."""
-    return monthly.monthly_wind(observations(spark, root))
 
+def monthly_wind_job(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Store mean wind speed and its square root per station name and month, sorted."""
+    df = monthly.monthly_wind(observations(spark, root))
+    return _stored_csv(spark, df, WIND_SCHEMA, "monthly_wind", output, ("name", "month"))
 
-def monthly_extremes_job(spark: SparkSession, root: str) -> DataFrame:
-    """Lowest and highest temperature per station name and month, sorted."""
-    return monthly.monthly_extremes(observations(spark, root))
+
+def monthly_extremes_job(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Store lowest and highest temperature per station name and month, sorted."""
+    df = monthly.monthly_extremes(observations(spark, root))
+    return _stored_csv(spark, df, EXTREMES_SCHEMA, "monthly_extremes", output, ("name", "month"))
 
 
 def monthly_counts_job(spark: SparkSession, root: str) -> DataFrame:
@@ -111,15 +132,24 @@ def daily_gap_job(spark: SparkSession, root: str, left_name: str | None = None,
     return gaps.daily_gap(gaps.series_lines(obs, left_name), gaps.series_lines(obs, right_name))
 
 
-def monthly_max_gap_job(
-    spark: SparkSession, root: str, left_name: str | None = None, right_name: str | None = None
-) -> DataFrame:
-    """Largest rounded same-date temperature gap per month of two named series."""
+def monthly_max_gap(spark: SparkSession, root: str, left_name: str | None = None, right_name: str | None = None) -> DataFrame:
+    """Largest rounded same-date temperature gap per month of two named series (lazy)."""
     left_name, right_name = _pair(spark, root, left_name, right_name)
     obs = observations(spark, root)
     return gaps.monthly_max_gap(gaps.series_lines(obs, left_name), gaps.series_lines(obs, right_name))
 
 
+def monthly_max_gap_job(
+    spark: SparkSession,
+    root: str,
+    left_name: str | None = None,
+    right_name: str | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """Store the largest same-date temperature gap per month of two named series as CSV."""
+    return _stored_csv(spark, monthly_max_gap(spark, root, left_name, right_name), GAP_SCHEMA, "monthly_max_gap", output)
+
+
 def gap_year_over_year_job(
     spark: SparkSession,
     root: str,
@@ -128,13 +158,13 @@ def gap_year_over_year_job(
     years: Iterable[int] = DEFAULT_YEARS,
 ) -> DataFrame:
     """Monthly maximum gap of two named series, one column per chosen year."""
-    g = monthly_max_gap_job(spark, root, left_name, right_name)
+    g = monthly_max_gap(spark, root, left_name, right_name)
     return gaps.gap_year_over_year(g, years).orderBy("month_of_year")
 
 
 def gap_by_year_job(spark: SparkSession, root: str, left_name: str | None = None, right_name: str | None = None) -> DataFrame:
     """Monthly maximum gap of two named series, one month-ordered list per year."""
-    return gaps.gap_by_year(monthly_max_gap_job(spark, root, left_name, right_name))
+    return gaps.gap_by_year(monthly_max_gap(spark, root, left_name, right_name))
 
 
 def _compare_job(fn, spark, root, left_name, right_name):
@@ -275,14 +305,17 @@ def pair_daily_gap_job(spark: SparkSession, root: str) -> DataFrame:
     return pairs.pair_daily_gap(typed(spark, root), _pairs(spark, root))
 
 
-def pair_monthly_max_gap_job(spark: SparkSession, root: str) -> DataFrame:
-    """Largest same-date temperature gap per registered pair and month."""
-    return pairs.pair_monthly_max_gap(typed(spark, root), _pairs(spark, root))
+def pair_monthly_max_gap_job(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Store the largest same-date temperature gap per registered pair and month (Parquet)."""
+    output = output or sources.fresh_dir(spark, "pair_monthly_max_gap")
+    pairs.pair_monthly_max_gap(typed(spark, root), _pairs(spark, root)).write.mode("overwrite").parquet(output)
+    return spark.read.schema("pair_id bigint, month string, max_difference double").parquet(output)
 
 
 def pair_gap_year_over_year_job(spark: SparkSession, root: str, years: Iterable[int] = DEFAULT_YEARS) -> DataFrame:
     """Monthly maximum gap per pair and month of year, one column per chosen year."""
-    return pairs.pair_gap_year_over_year(pair_monthly_max_gap_job(spark, root), years)
+    gap = pairs.pair_monthly_max_gap(typed(spark, root), _pairs(spark, root))
+    return pairs.pair_gap_year_over_year(gap, years)
 
 
 def pair_compare_temperature_job(spark: SparkSession, root: str) -> DataFrame:

@@ -32,7 +32,7 @@ def _sides(spark, root):
 
 
 def _gaps(spark, root):
-    return jobs.monthly_max_gap_job(spark, root)
+    return jobs.monthly_max_gap(spark, root)
 
 
 # --- sources and sinks ------------------------------------------------------------------

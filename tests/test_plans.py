@@ -4,31 +4,55 @@ from __future__ import annotations
 
 import pytest
 
-from meteoflow import jobs
+from meteoflow import jobs, sources
+from meteoflow.plans import current, landing, monthly, pairs, regional
 
 
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize(
-    "name",
-    ["monthly_averages", "monthly_max_gap", "daily_gap", "validate_uploads", "pair_monthly_max_gap",
-     "regional_monthly_averages", "upsert_current_readings", "monthly_summary_current"],
-)
+def _typed(spark, root):
+    return jobs.typed(spark, root)
+
+
+PLANS = {
+    "monthly_averages": lambda s, r: monthly.monthly_averages(jobs.observations(s, r)),
+    "monthly_max_gap": lambda s, r: jobs.monthly_max_gap(s, r),
+    "daily_gap": jobs.daily_gap_job,
+    "validate_uploads": jobs.validate_uploads_job,
+    "pair_monthly_max_gap": lambda s, r: pairs.pair_monthly_max_gap(_typed(s, r), sources.station_pairs(s, r)),
+    "pair_compare_wind": jobs.pair_compare_wind_job,
+    "regional_monthly_averages": jobs.regional_monthly_averages_job,
+    "current_readings": lambda s, r: current.current_readings(_typed(s, r)),
+    "monthly_summary_current": jobs.monthly_summary_current_job,
+    "station_coverage": jobs.station_coverage_job,
+    "unregistered_names": jobs.unregistered_names_job,
+    "quarantine": lambda s, r: landing.split_quarantine(sources.readings(s, r))[0],
+    "regional": lambda s, r: regional.regional_monthly_averages(
+        sources.readings(s, r), sources.uploads(s, r), sources.stations(s, r)
+    ),
+}
+
+
+@pytest.mark.parametrize("name", sorted(PLANS))
 def test_no_python_and_no_cartesian(spark, small, name):
-    df = getattr(jobs, f"{name}_job")(spark, small)
-    plan = _plan(df)
+    plan = _plan(PLANS[name](spark, small))
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in plan, (name, bad)
 
 
 def test_gap_scan_is_pruned_and_filtered(spark, small):
-    plan = _plan(jobs.monthly_max_gap_job(spark, small))
+    plan = _plan(jobs.monthly_max_gap(spark, small))
     assert "PushedFilters: [IsNotNull(name), EqualTo(name," in plan
     assert "remarks" not in plan and "precip" not in plan
 
 
 def test_monthly_scan_reads_only_needed_columns(spark, small):
-    plan = _plan(jobs.monthly_wind_job(spark, small))
+    plan = _plan(monthly.monthly_wind(jobs.observations(spark, small)))
     assert "ReadSchema: struct<name:string,datetime:string,windspeed:string>" in plan
+
+
+def test_partial_aggregation_before_shuffle(spark, small):
+    plan = _plan(monthly.monthly_summary(jobs.observations(spark, small)))
+    assert "partial_avg" in plan and "partial_max" in plan
