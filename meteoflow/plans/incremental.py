@@ -25,6 +25,7 @@ state. Older versions stay in place until an operator removes them.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from collections.abc import Callable
 
@@ -51,6 +52,33 @@ def month_part(month) -> "F.Column":
     return F.when(is_month_key(month), month).otherwise(F.lit(OTHER_PART))
 
 
+def period_bounds(label: str, period: str) -> tuple[dt.datetime, dt.datetime]:
+    """First instant of an arrival period and of the next one, in UTC."""
+    utc = dt.timezone.utc
+    if period == "year":
+        y = int(label)
+        return dt.datetime(y, 1, 1, tzinfo=utc), dt.datetime(y + 1, 1, 1, tzinfo=utc)
+    if period == "quarter":
+        y, q = int(label[:4]), int(label[-1])
+        start = dt.datetime(y, 3 * q - 2, 1, tzinfo=utc)
+        end = dt.datetime(y + 1, 1, 1, tzinfo=utc) if q == 4 else dt.datetime(y, 3 * q + 1, 1, tzinfo=utc)
+        return start, end
+    if period == "month":
+        y, m = int(label[:4]), int(label[5:7])
+        end = dt.datetime(y + 1, 1, 1, tzinfo=utc) if m == 12 else dt.datetime(y, m + 1, 1, tzinfo=utc)
+        return dt.datetime(y, m, 1, tzinfo=utc), end
+    if period == "day":
+        start = dt.datetime.strptime(label, "%Y-%m-%d").replace(tzinfo=utc)
+        return start, start + dt.timedelta(days=1)
+    raise ValueError(f"unknown period {period!r}")
+
+
+def in_period(ts_col: str, label: str, period: str):
+    """``ts_col`` lies in the arrival period: a range filter the scan can use."""
+    start, end = period_bounds(label, period)
+    return (F.col(ts_col) >= F.lit(start)) & (F.col(ts_col) < F.lit(end))
+
+
 def _data_dir(table: str) -> str:
     return os.path.join(table, "data")
 
@@ -145,8 +173,8 @@ def run_batches(
     batch is then committed. ``max_batches`` stops early (for staged runs).
     Returns the number of batches run.
     """
-    labelled = lines.withColumn("_batch", arrival_period(F.col("received_at"), period))
-    periods = sorted(r["_batch"] for r in labelled.select("_batch").distinct().collect())
+    labels = lines.select(arrival_period(F.col("received_at"), period).alias("b")).distinct()
+    periods = sorted(r["b"] for r in labels.collect())
     done = committed_batches(spark, table)
     ran = 0
     for b in periods:
@@ -154,7 +182,9 @@ def run_batches(
             continue
         if max_batches is not None and ran >= max_batches:
             break
-        batch_lines = labelled.where(F.col("_batch") == b).drop("_batch")
+        # A range on received_at reaches the Parquet reader, so row groups of
+        # other arrival periods are skipped instead of read and filtered.
+        batch_lines = lines.where(in_period("received_at", b, period))
         months = step(batch_lines, b)
         commit(spark, table, b, months)
         ran += 1
