@@ -115,26 +115,33 @@ def start_monthly_summary(lines: DataFrame, out: str, checkpoint: str, available
 
     A streaming aggregate keyed by (name, month) with no watermark, so no line
     is dropped however late its date is. Its state is one small row per group.
-    Each trigger emits the groups it changed (update mode); they are merged
-    into a Parquet table epoch by epoch, the newest version of a group
-    winning.
+    Each trigger emits the groups it changed (update mode); they replace their
+    old rows in the previous version of the summary table and the result is
+    written as the trigger's own version, so readers only ever read the latest
+    version and a replayed trigger rebuilds the same version from the same
+    predecessor.
     """
     obs = clean_observations(lines)
     agg = obs.groupBy("name", month_key("datetime").alias("month")).agg(*_summary_aggregates())
     agg = agg.withColumn("wind_sqrt_avg", F.sqrt("wind_avg"))
 
     def each(batch: DataFrame, epoch_id: int) -> None:
-        batch.select("name", "month", *SUMMARY_COLUMNS).write.mode("overwrite").parquet(ss.epoch_dir(out, epoch_id))
-        ss.commit_epoch(batch.sparkSession, out, epoch_id)
+        spark = batch.sparkSession
+        before = [e for e in ss.committed_epochs(spark, out) if e < ss.epoch_label(epoch_id)]
+        previous = ss.read_epochs(spark, out, SUMMARY_SCHEMA, before[-1:]).drop("epoch")
+        changed = batch.select("name", "month", *SUMMARY_COLUMNS)
+        # NULL names are a series of their own, so the match is NULL-safe.
+        same = previous["name"].eqNullSafe(changed["name"]) & previous["month"].eqNullSafe(changed["month"])
+        kept = previous.join(changed.select("name", "month"), same, "left_anti")
+        kept.unionByName(changed).write.mode("overwrite").parquet(ss.epoch_dir(out, epoch_id))
+        ss.commit_epoch(spark, out, epoch_id)
 
     return _start(agg.writeStream.outputMode("update").foreachBatch(each), checkpoint, available_now)
 
 
 def read_monthly_summary(spark: SparkSession, out: str) -> DataFrame:
-    """Current monthly statistics: per group, the version of the latest epoch."""
-    rows = ss.read_epochs(spark, out, SUMMARY_SCHEMA)
-    best = rows.groupBy("name", "month").agg(F.max_by(F.struct(*SUMMARY_COLUMNS), "epoch").alias("v"))
-    return best.select("name", "month", *[F.col(f"v.{c}").alias(c) for c in SUMMARY_COLUMNS])
+    """Current monthly statistics: the latest committed version of the table."""
+    return ss.latest_epoch(spark, out, SUMMARY_SCHEMA)
 
 
 # --- monthly summary closing each month after a fixed lateness ---------------------------------
