@@ -1,26 +1,31 @@
 """Incremental maintenance of landing tables as files arrive.
 
-Files are taken in arrival order, one arrival period (a calendar year, quarter,
-month or day of ``received_at`` in UTC) per batch. Lines of one file share one
-``received_at``, so a file never straddles two batches, and the batch of a file
-is a pure function of the file: re-running a batch selects exactly the same
-files without a global sort or any list of file ids on the driver.
+Files not yet handled are taken in arrival order, one arrival period (a
+calendar year, quarter, month or day of ``received_at`` in UTC) per batch.
+Lines of one file share one ``received_at``, so a file never straddles two
+batches. The files of every committed batch are recorded (a Parquet list of
+``upload_id`` written by Spark), so pending files are found with an anti-join
+and a file landing later in an already handled period is picked up by the next
+run as a new batch.
 
 Every table is a folder with this layout::
 
-    <table>/data/batch=<period>/part=<yyyy-MM or other>/part-*.parquet
-    <table>/_progress/batch=<period>/part-*.json    (commit record)
-
-A batch writes only below its own ``batch=<period>`` folder, replacing what an
-interrupted earlier attempt may have left there, and then writes its commit
-record, which lists the month parts it wrote. A month part is the month key
-when it is well formed and ``other`` for every odd key, so folder names never
-depend on raw date text. Readers use committed batches only;
-for tables that are replaced month by month (current readings, summaries) the
-live version of a month is the one of the latest committed batch that wrote
-it. A stop anywhere therefore loses nothing and doubles nothing: the next run
-skips committed batches and redoes the interrupted one from the same committed
-state. Older versions stay in place until an operator removes them.
+    <table>/data/batch=<seq>-<period>/part=<yyyy-MM or other>/part-*.parquet
+    <table>/_files/batch=<seq>-<period>/part-*.parquet   (upload_ids handled)
+    <table>/_progress/batch=<seq>-<period>/part-*.json   (commit record)
+
+``seq`` numbers batches in the order they are run, so text order of batch
+labels is processing order. A batch writes only below its own folder,
+replacing what an interrupted earlier attempt may have left there, then its
+file list, then its commit record, which lists the month parts it wrote. A
+month part is the month key when it is well formed and ``other`` for every odd
+key, so folder names never depend on raw date text. Readers use committed
+batches only; for tables that are replaced month by month (current readings,
+summaries) the live version of a part is the one of the latest committed batch
+that wrote it. A stop anywhere therefore loses nothing and doubles nothing: the
+next run sees the same committed state, finds the same pending files and
+redoes the interrupted batch under the same label. Older versions stay in place
+until an operator removes them.
 """
 
 from __future__ import annotations
@@ -87,6 +92,10 @@ def _progress_dir(table: str) -> str:
     return os.path.join(table, "_progress")
 
 
+def _files_dir(table: str) -> str:
+    return os.path.join(table, "_files")
+
+
 def committed(spark: SparkSession, table: str) -> DataFrame:
     """Commit records: one row per (batch, month written) of committed batches."""
     try:
@@ -100,8 +109,16 @@ def committed_batches(spark: SparkSession, table: str) -> set[str]:
     return {r["batch"] for r in committed(spark, table).select("batch").distinct().collect()}
 
 
-def commit(spark: SparkSession, table: str, batch: str, months: list) -> None:
-    """Durably record that ``batch`` is complete and which month parts it wrote."""
+def commit(spark: SparkSession, table: str, batch: str, months: list, files: DataFrame | None = None) -> None:
+    """Durably record that ``batch`` is complete and which month parts it wrote.
+
+    ``files`` (a frame with ``upload_id``) is the batch's file list; it is
+    written first, so it counts only once the commit record exists.
+    """
+    if files is not None:
+        files.select("upload_id").distinct().write.mode("overwrite").parquet(
+            os.path.join(_files_dir(table), f"batch={batch}")
+        )
     rows = [(batch, m, False) for m in months] or [(batch, None, True)]
     (
         spark.createDataFrame(rows, "batch string, month string, empty boolean")
@@ -159,6 +176,15 @@ def read_live(spark: SparkSession, table: str, schema: str, parts=None) -> DataF
     return df.drop("batch", "part")
 
 
+def handled_files(spark: SparkSession, table: str) -> DataFrame | None:
+    """``upload_id`` of every file handled by a committed batch, or None."""
+    done = sorted(committed_batches(spark, table))
+    if not done:
+        return None
+    paths = [os.path.join(_files_dir(table), f"batch={b}") for b in done]
+    return spark.read.schema("upload_id bigint").parquet(*paths)
+
+
 def run_batches(
     spark: SparkSession,
     lines: DataFrame,
@@ -167,26 +193,30 @@ def run_batches(
     period: str = "quarter",
     max_batches: int | None = None,
 ) -> int:
-    """Run ``step(batch_lines, batch)`` for each uncommitted arrival period in order.
+    """Run ``step(batch_lines, label)`` for each arrival period of pending files.
 
-    ``step`` writes the batch's output and returns the months it wrote; the
-    batch is then committed. ``max_batches`` stops early (for staged runs).
-    Returns the number of batches run.
+    Pending lines are those whose file is in no committed batch's file list.
+    ``step`` writes the batch's output and returns the month parts it wrote;
+    the batch's file list and commit record follow. ``max_batches`` stops early
+    (for staged runs). Returns the number of batches run.
     """
-    labels = lines.select(arrival_period(F.col("received_at"), period).alias("b")).distinct()
-    periods = sorted(r["b"] for r in labels.collect())
     done = committed_batches(spark, table)
+    handled = handled_files(spark, table)
+    pending = lines if handled is None else lines.join(handled, "upload_id", "left_anti")
+    labels = pending.select(arrival_period(F.col("received_at"), period).alias("b")).distinct()
+    periods = sorted(r["b"] for r in labels.collect())
+    seq = len(done)
     ran = 0
-    for b in periods:
-        if b in done:
-            continue
+    for p in periods:
         if max_batches is not None and ran >= max_batches:
             break
+        label = f"{seq:06d}-{p}"
         # A range on received_at reaches the Parquet reader, so row groups of
         # other arrival periods are skipped instead of read and filtered.
-        batch_lines = lines.where(in_period("received_at", b, period))
-        months = step(batch_lines, b)
-        commit(spark, table, b, months)
+        batch_lines = pending.where(in_period("received_at", p, period))
+        months = step(batch_lines, label)
+        commit(spark, table, label, months, files=batch_lines)
+        seq += 1
         ran += 1
     return ran
 

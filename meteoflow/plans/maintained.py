@@ -122,7 +122,7 @@ def refresh_incrementally(
             ]
         else:
             months = upsert(batch_lines, batch)
-            inc.commit(spark, current_table, batch, months)
+            inc.commit(spark, current_table, batch, months, files=batch_lines)
         if not months:
             return []
         touched = touched_groups(typed_lines(batch_lines, uploads))

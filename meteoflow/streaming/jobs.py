@@ -309,7 +309,7 @@ def start_upsert_current(
         if label in inc.committed_batches(spark, table):
             return
         parts = upsert(batch, label)
-        inc.commit(spark, table, label, parts)
+        inc.commit(spark, table, label, parts, files=batch)
 
     return _start(lines.writeStream.foreachBatch(each), checkpoint, available_now)
 

@@ -23,7 +23,7 @@ def test_ingest_stop_and_resume(spark, small, workdir):
     labelled = readings.withColumn("_b", incremental.arrival_period(F.col("received_at"), "quarter"))
     pending = sorted(r[0] for r in labelled.select("_b").distinct().collect())[3]
     half = landing.typed_lines(labelled.where(F.col("_b") == pending).drop("_b").limit(5), uploads)
-    incremental.write_batch(half.withColumn("part", F.lit("other")), table, pending)
+    incremental.write_batch(half.withColumn("part", F.lit("other")), table, f"{3:06d}-{pending}")
     maintained.ingest_incrementally(spark, readings, uploads, table, "quarter")
     assert maintained.ingest_incrementally(spark, readings, uploads, table, "quarter") == 0
     assert_frames_equal(maintained.read_ingested(spark, table), landing.typed_lines(readings, uploads))
@@ -49,3 +49,17 @@ def test_refresh_summary_equals_one_shot(spark, small, workdir):
     maintained.refresh_incrementally(spark, readings, uploads, root, "quarter")
     want = current.monthly_summary_current(current.current_readings(landing.typed_lines(readings, uploads)))
     assert_frames_equal(maintained.read_summary(spark, root), want)
+
+
+def test_files_landing_later_in_a_handled_period_are_picked_up(spark, small, workdir):
+    readings, uploads = _inputs(spark, small)
+    table = os.path.join(workdir, "late")
+    # First run sees only the files with an even id, as if the others had not landed yet.
+    maintained.ingest_incrementally(spark, readings.where(F.col("upload_id") % 2 == 0), uploads, table, "year")
+    maintained.ingest_incrementally(spark, readings, uploads, table, "year")
+    assert_frames_equal(maintained.read_ingested(spark, table), landing.typed_lines(readings, uploads))
+    current_table = os.path.join(workdir, "late-current")
+    maintained.upsert_incrementally(spark, readings.where(F.col("upload_id") % 2 == 0), uploads, current_table, "year")
+    maintained.upsert_incrementally(spark, readings, uploads, current_table, "year")
+    want = current.current_readings(landing.typed_lines(readings, uploads))
+    assert_frames_equal(maintained.read_current(spark, current_table), want)
