@@ -156,10 +156,12 @@ def start_monthly_summary_bounded(
     the first instant of the following month plus ``lateness_days``; the rule
     depends on the line alone, so replays and restarts count the same lines.
     Each micro-batch stores per-(name, month) partial sums of its counting
-    lines. The arrival clock is the latest ``received_at`` seen; once it passes
-    a month's closing instant, that month's partials are combined into final
-    rows and emitted once. :func:`close_all_months` emits what is still open
-    when the input ends.
+    lines, partitioned by month. The arrival clock is the latest
+    ``received_at`` seen; once it passes a month's closing instant (the same
+    for every series), that month's partials are combined into final rows and
+    emitted once, and the month's partials are never read again. Work per
+    trigger therefore follows the months still open, not the whole history.
+    :func:`close_all_months` emits what is still open when the input ends.
     """
     obs = lines.select(
         "name",
@@ -184,7 +186,8 @@ def start_monthly_summary_bounded(
             F.min("temp").alias("temp_min"),
             F.max("temp").alias("temp_max"),
         )
-        partials.write.mode("overwrite").parquet(ss.epoch_dir(os.path.join(out, "partials"), epoch_id))
+        # Partitioned by month, so later triggers read only the months still open.
+        partials.write.mode("overwrite").partitionBy("month").parquet(ss.epoch_dir(os.path.join(out, "partials"), epoch_id))
         ss.commit_epoch(spark, os.path.join(out, "partials"), epoch_id)
         batch.unpersist()
         _emit_closed(spark, out, epoch_id)
@@ -211,17 +214,17 @@ def _final_rows(partials: DataFrame) -> DataFrame:
 def _emit_closed(spark: SparkSession, out: str, epoch_id: int, close_everything: bool = False) -> None:
     part_dir = os.path.join(out, "partials")
     done = [e for e in ss.committed_epochs(spark, part_dir) if e <= ss.epoch_label(epoch_id)]
-    partials = ss.read_epochs(spark, part_dir, PARTIAL_SCHEMA, done)
-    clock_rows = ss.read_epochs(spark, os.path.join(out, "clock"), "seen_until timestamp", done)
     emitted_dir = os.path.join(out, "closed")
     earlier = [e for e in ss.committed_epochs(spark, emitted_dir) if e < ss.epoch_label(epoch_id)]
-    emitted = ss.read_epochs(spark, emitted_dir, SUMMARY_SCHEMA, earlier).select("name", "month")
+    # Months closed so far: a set bounded by the calendar.
+    closed = [r[0] for r in ss.read_epochs(spark, emitted_dir, SUMMARY_SCHEMA, earlier).select("month").distinct().collect()]
+    partials = ss.read_epochs(spark, part_dir, PARTIAL_SCHEMA, done)
+    if closed:
+        partials = partials.where(~F.col("month").isin(closed))
+    clock_rows = ss.read_epochs(spark, os.path.join(out, "clock"), "seen_until timestamp", done)
     clock = clock_rows.agg(F.max("seen_until")).first()[0]
     ready = partials if close_everything or clock is None else partials.where(F.col("close_at") <= F.lit(clock))
-    # NULL names are a series of their own, so the match is NULL-safe.
-    same = ready["name"].eqNullSafe(emitted["name"]) & (ready["month"] == emitted["month"])
-    fresh = _final_rows(ready.join(emitted, same, "left_anti"))
-    fresh.write.mode("overwrite").parquet(ss.epoch_dir(emitted_dir, epoch_id))
+    _final_rows(ready).write.mode("overwrite").parquet(ss.epoch_dir(emitted_dir, epoch_id))
     ss.commit_epoch(spark, emitted_dir, epoch_id)
 
 
