@@ -97,24 +97,30 @@ def drop_repeated_lines(readings: DataFrame) -> DataFrame:
 def validate_uploads(readings: DataFrame, uploads: DataFrame, stations: DataFrame) -> DataFrame:
     """Per delivered file: line counts, repeated lines and failures per check.
 
-    Lines are first reduced to distinct lines with their multiplicity (every
-    check depends only on the line's text), then to one row per file, and only
-    then meet the manifest and the station names.
+    Lines are reduced to distinct lines with their multiplicity (every check
+    depends only on the line's text), then to one row per (file, written name)
+    with the counts of each check, and only those rows meet the registered
+    station names; a last aggregate gives one row per file, and the manifest is
+    joined to that.
     """
     distinct_lines = readings.groupBy(*READINGS_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
-    files = uploads.select("upload_id", "station_id")
-    registered = stations.select(F.col("station_id"), F.col("name").alias("station_name"))
-    file_names = files.join(registered, "station_id", "inner").select("upload_id", "station_name")
-    lines = distinct_lines.join(file_names, "upload_id", "left")
-    checks = line_checks(lines)
+    checks = line_checks(distinct_lines)
     n = F.col("n")
-    name_bad = F.col("name").isNull() | (F.col("name") != F.col("station_name"))
-    per_file = lines.groupBy("upload_id").agg(
+    per_name = distinct_lines.groupBy("upload_id", "name").agg(
         F.sum(n).alias("lines"),
-        (F.sum(n) - F.count(F.lit(1))).alias("repeated_lines"),
-        F.sum(F.when(name_bad, n).otherwise(0)).alias("_bad_name"),
+        F.count(F.lit(1)).alias("distinct_lines"),
         *[F.sum(F.when(checks[c], n).otherwise(0)).alias(f"bad_{c}") for c in CHECK_ORDER[1:]],
     )
+    registered = stations.select("station_id", F.col("name").alias("station_name"))
+    file_names = uploads.select("upload_id", "station_id").join(registered, "station_id", "inner")
+    named = per_name.join(file_names.select("upload_id", "station_name"), "upload_id", "left")
+    name_bad = F.col("name").isNull() | (F.col("name") != F.col("station_name"))
+    per_file = named.groupBy("upload_id").agg(
+        F.sum("lines").alias("lines"),
+        (F.sum("lines") - F.sum("distinct_lines")).alias("repeated_lines"),
+        F.sum(F.when(name_bad, F.col("lines")).otherwise(0)).alias("_bad_name"),
+        *[F.sum(f"bad_{c}").alias(f"bad_{c}") for c in CHECK_ORDER[1:]],
+    )
     known = uploads.select("upload_id", "station_id", "claimed_rows").join(
         registered.select("station_id", F.lit(True).alias("_known")), "station_id", "left"
     )
