@@ -96,17 +96,32 @@ def _files_dir(table: str) -> str:
     return os.path.join(table, "_files")
 
 
-def committed(spark: SparkSession, table: str) -> DataFrame:
-    """Commit records: one row per (batch, month written) of committed batches."""
-    try:
-        return spark.read.schema("batch string, month string, empty boolean").json(_progress_dir(table))
-    except AnalysisException:
-        return spark.createDataFrame([], "batch string, month string, empty boolean")
+RECORD_SCHEMA = "batch string, month string, empty boolean"
 
+# Commit records per table, loaded once per run and extended by each commit.
+# They are a few rows per batch, so a run keeps them in memory instead of
+# reading them back with a Spark job at every step.
+_RECORDS: dict[str, list[tuple]] = {}
 
-def committed_batches(spark: SparkSession, table: str) -> set[str]:
-    """Labels of committed batches (one per arrival period: a bounded set)."""
-    return {r["batch"] for r in committed(spark, table).select("batch").distinct().collect()}
+
+def _records(spark: SparkSession, table: str, reload: bool = False) -> list[tuple]:
+    if reload or table not in _RECORDS:
+        try:
+            rows = spark.read.schema(RECORD_SCHEMA).json(_progress_dir(table)).collect()
+        except AnalysisException:
+            rows = []
+        _RECORDS[table] = [(r["batch"], r["month"], r["empty"]) for r in rows]
+    return _RECORDS[table]
+
+
+def committed(spark: SparkSession, table: str, reload: bool = True) -> list[tuple]:
+    """Commit records: one (batch, month part, empty) per part a committed batch wrote."""
+    return list(_records(spark, table, reload))
+
+
+def committed_batches(spark: SparkSession, table: str, reload: bool = True) -> set[str]:
+    """Labels of committed batches."""
+    return {b for b, _, _ in _records(spark, table, reload)}
 
 
 def commit(spark: SparkSession, table: str, batch: str, months: list, files: DataFrame | None = None) -> None:
@@ -121,11 +136,13 @@ def commit(spark: SparkSession, table: str, batch: str, months: list, files: Dat
         )
     rows = [(batch, m, False) for m in months] or [(batch, None, True)]
     (
-        spark.createDataFrame(rows, "batch string, month string, empty boolean")
+        spark.createDataFrame(rows, RECORD_SCHEMA)
         .coalesce(1)
         .write.mode("overwrite")
         .json(os.path.join(_progress_dir(table), f"batch={batch}"))
     )
+    known = [r for r in _records(spark, table) if r[0] != batch]
+    _RECORDS[table] = known + rows
 
 
 def write_batch(df: DataFrame, table: str, batch: str) -> None:
@@ -145,7 +162,7 @@ def write_batch(df: DataFrame, table: str, batch: str) -> None:
 
 def read_appended(spark: SparkSession, table: str, schema: str) -> DataFrame:
     """All rows of every committed batch of an append-only table."""
-    done = sorted(committed_batches(spark, table))
+    done = sorted(committed_batches(spark, table, reload=True))
     if not done:
         return spark.createDataFrame([], schema)
     paths = [os.path.join(_data_dir(table), f"batch={b}") for b in done]
@@ -157,18 +174,24 @@ def read_appended(spark: SparkSession, table: str, schema: str) -> DataFrame:
     )
 
 
-def live_paths(spark: SparkSession, table: str, parts=None) -> list[str]:
+def live_paths(spark: SparkSession, table: str, parts=None, reload: bool = True) -> list[str]:
     """Folders holding the live version of each month part (optionally only ``parts``)."""
-    rec = committed(spark, table).where(~F.col("empty") & F.col("month").isNotNull())
-    if parts is not None:
-        rec = rec.where(F.col("month").isin(list(parts)))
-    latest = rec.groupBy("month").agg(F.max("batch").alias("batch")).collect()
-    return [os.path.join(_data_dir(table), f"batch={r['batch']}", f"part={r['month']}") for r in latest]
+    wanted = None if parts is None else set(parts)
+    latest: dict[str, str] = {}
+    for batch, part, empty in _records(spark, table, reload):
+        if empty or part is None or (wanted is not None and part not in wanted):
+            continue
+        if part not in latest or batch > latest[part]:
+            latest[part] = batch
+    return [os.path.join(_data_dir(table), f"batch={b}", f"part={p}") for p, b in sorted(latest.items())]
+
 
+def read_live(spark: SparkSession, table: str, schema: str, parts=None, reload: bool = True) -> DataFrame:
+    """Live rows of a month-replaced table (optionally only ``parts``).
 
-def read_live(spark: SparkSession, table: str, schema: str, parts=None) -> DataFrame:
-    """Live rows of a month-replaced table (optionally only ``parts``)."""
-    paths = live_paths(spark, table, parts)
+    Inside a run, steps pass ``reload=False`` and use the records in memory.
+    """
+    paths = live_paths(spark, table, parts, reload)
     if not paths:
         return spark.createDataFrame([], schema)
     # One scan over all live folders; batch and part come from the folder names.
@@ -178,7 +201,7 @@ def read_live(spark: SparkSession, table: str, schema: str, parts=None) -> DataF
 
 def handled_files(spark: SparkSession, table: str) -> DataFrame | None:
     """``upload_id`` of every file handled by a committed batch, or None."""
-    done = sorted(committed_batches(spark, table))
+    done = sorted(committed_batches(spark, table, reload=False))
     if not done:
         return None
     paths = [os.path.join(_files_dir(table), f"batch={b}") for b in done]
@@ -200,7 +223,7 @@ def run_batches(
     the batch's file list and commit record follow. ``max_batches`` stops early
     (for staged runs). Returns the number of batches run.
     """
-    done = committed_batches(spark, table)
+    done = committed_batches(spark, table, reload=True)
     handled = handled_files(spark, table)
     pending = lines if handled is None else lines.join(handled, "upload_id", "left_anti")
     labels = pending.select(arrival_period(F.col("received_at"), period).alias("b")).distinct()

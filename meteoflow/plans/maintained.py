@@ -69,7 +69,7 @@ def upsert_step(spark: SparkSession, uploads: DataFrame, table: str):
             F.col("station_id").isNotNull() & F.col("datetime").isNotNull()
         )
         parts = inc.parts_of(typed)
-        stored = inc.read_live(spark, table, CURRENT_SCHEMA, parts).select(*CURRENT_COLUMNS)
+        stored = inc.read_live(spark, table, CURRENT_SCHEMA, parts, reload=False).select(*CURRENT_COLUMNS)
         merged = merge_current(stored, typed)
         inc.write_batch(merged.withColumn("part", inc.month_part(month_key("datetime"))), table, batch)
         return parts
@@ -110,29 +110,25 @@ def refresh_incrementally(
     """
     current_table = os.path.join(root, "current")
     summary_table = os.path.join(root, "summary")
+    inc.committed_batches(spark, current_table, reload=True)
     upsert = upsert_step(spark, uploads, current_table)
 
     def step(batch_lines: DataFrame, batch: str) -> list:
-        if batch in inc.committed_batches(spark, current_table):
-            months = [
-                r["month"]
-                for r in inc.committed(spark, current_table)
-                .where((F.col("batch") == batch) & F.col("month").isNotNull())
-                .collect()
-            ]
+        if batch in inc.committed_batches(spark, current_table, reload=False):
+            months = [m for b, m, _ in inc.committed(spark, current_table, reload=False) if b == batch and m is not None]
         else:
             months = upsert(batch_lines, batch)
             inc.commit(spark, current_table, batch, months, files=batch_lines)
         if not months:
             return []
         touched = touched_groups(typed_lines(batch_lines, uploads))
-        live_current = inc.read_live(spark, current_table, CURRENT_SCHEMA, months).select(*CURRENT_COLUMNS)
+        live_current = inc.read_live(spark, current_table, CURRENT_SCHEMA, months, reload=False).select(*CURRENT_COLUMNS)
         fresh = monthly_summary_current(
             live_current.withColumn("month", month_key("datetime"))
             .join(touched, ["station_id", "month"], "left_semi")
             .drop("month")
         )
-        kept = inc.read_live(spark, summary_table, SUMMARY_SCHEMA, months).join(
+        kept = inc.read_live(spark, summary_table, SUMMARY_SCHEMA, months, reload=False).join(
             touched, ["station_id", "month"], "left_anti"
         )
         out = kept.select(*SUMMARY_TABLE_COLUMNS).unionByName(fresh.select(*SUMMARY_TABLE_COLUMNS))
