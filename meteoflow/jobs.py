@@ -367,3 +367,12 @@ def chart_series_job(
     output_root = sources.fresh_dir(spark, "weather_batch")
     weather_batch_job(spark, root, output_root, left_name, right_name)
     return batch.chart_tables(spark, output_root, left_name, right_name, years)["chart"]
+
+
+def station_quality_monthly_job(spark: SparkSession, root: str) -> DataFrame:
+    """Lines and failed checks per registered station and month."""
+    return landing.station_quality_monthly(
+        sources.readings(spark, root, ("name", "datetime", "temp", "humidity", "windspeed", "upload_id")),
+        sources.uploads(spark, root, ("upload_id", "station_id")),
+        sources.stations(spark, root, ("station_id", "name")),
+    )

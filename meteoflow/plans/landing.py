@@ -172,3 +172,33 @@ def unregistered_names(readings: DataFrame, stations: DataFrame) -> DataFrame:
         F.sum("n").alias("lines"),
         F.count("upload_id").alias("files"),
     )
+
+
+def station_quality_monthly(readings: DataFrame, uploads: DataFrame, stations: DataFrame) -> DataFrame:
+    """Per registered station and month: lines and lines failing each check.
+
+    A line belongs to the registered station of its file and to the month of
+    its date text (first seven characters; NULL for a NULL date). ``bad_name``
+    counts lines whose name is NULL or differs from the registered name;
+    ``failing_lines`` counts lines failing at least one check. Lines are
+    reduced per (file, name, month) before meeting the manifest and registry.
+    """
+    checks = line_checks(readings)
+    per_file = readings.groupBy("upload_id", "name", month_key("datetime").alias("month")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        *[F.count(F.when(checks[c], True)).alias(f"bad_{c}") for c in CHECK_ORDER[1:]],
+        F.count(F.when(F.col("name").isNull() | checks["datetime"] | checks["temp"] | checks["humidity"] | checks["windspeed"], True)).alias("_failing"),
+    )
+    registered = stations.select("station_id", F.col("name").alias("station_name"))
+    located = per_file.join(uploads.select("upload_id", "station_id"), "upload_id", "inner").join(
+        registered, "station_id", "inner"
+    )
+    name_bad = F.col("name").isNull() | (F.col("name") != F.col("station_name"))
+    # A line failing only the name check is counted as failing too.
+    failing = F.when(name_bad, F.col("lines")).otherwise(F.col("_failing"))
+    return located.groupBy("station_id", "month").agg(
+        F.sum("lines").alias("lines"),
+        F.sum(failing).alias("failing_lines"),
+        F.sum(F.when(name_bad, F.col("lines")).otherwise(0)).alias("bad_name"),
+        *[F.sum(f"bad_{c}").alias(f"bad_{c}") for c in CHECK_ORDER[1:]],
+    )
