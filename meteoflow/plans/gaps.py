@@ -85,16 +85,19 @@ def date_extremes(lines: DataFrame, keys: Sequence[str] = (), prefix: str = "")
     return _date_extremes(lines, keys, prefix)
 
 
-def gap_from_extremes(r: DataFrame, l_: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def gap_from_extremes(
+    r: DataFrame, l_: DataFrame, keys: Sequence[str] = (), carry: Sequence[str] = ()
+) -> DataFrame:
     """Join right (``r_``) and left (``l_``) date extremes one-to-one into gaps.
 
     One row per right (keys, datetime); month and gap are NULL when no left
-    line has that date.
+    line has that date. ``carry`` names further right-side columns to keep.
     """
     l_ = l_.where(F.col("datetime").isNotNull()).withColumn("l_seen", F.lit(True))
     joined = r.join(l_, [*keys, "datetime"], "left")
     seen = F.coalesce(F.col("l_seen"), F.lit(False))
     return joined.select(
+        *carry,
         *keys,
         "datetime",
         F.when(seen, month_key("datetime")).alias("month"),

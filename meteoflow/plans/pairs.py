@@ -1,11 +1,12 @@
 """Gaps and comparisons for every registered station pair at once.
 
 A pair's series are the typed lines of its two registered stations, whatever
-names the lines carry. The registry of pairs is turned into (pair_id, side,
-station_id) rows and joined to per-station data that has already been reduced:
-to per-(station, date) extremes for gaps and to per-(station, month) statistics
-for comparisons. Raw lines are only replicated per pair in ``pair_daily_gap``,
-whose output is those lines. Pairs registered twice appear under each id.
+names the lines carry. For gaps, only the right side is tied to pair ids (each
+right line yields at least one output row per pair anyway); the left side is
+matched on (left station, date), so a station's left lines are read once
+however many pairs use it, and for the monthly maximum both sides are first
+reduced to per-(station, date) extremes. Comparisons join pair sides to
+per-(station, month) statistics. Pairs registered twice appear under each id.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meteoflow.functions import abs_difference, month_key, round_half_up
 from meteoflow.plans import compare, gaps
 from meteoflow.plans.monthly import DEFAULT_YEARS, monthly_stats, year_over_year
 
@@ -28,23 +30,41 @@ def pair_sides(pairs: DataFrame) -> DataFrame:
     return left.unionByName(right)
 
 
-def _side(df: DataFrame, pairs: DataFrame, side: str) -> DataFrame:
-    sides = pair_sides(pairs).where(F.col("side") == side).drop("side")
-    return df.join(sides, "station_id", "inner").drop("station_id")
+def _right_of_pairs(df: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Right-side rows tagged with (pair_id, left_station_id) of every pair they serve."""
+    rights = pairs.select("pair_id", "left_station_id", F.col("right_station_id").alias("station_id"))
+    return df.join(rights, "station_id", "inner").drop("station_id")
 
 
 def pair_daily_gap(typed: DataFrame, pairs: DataFrame) -> DataFrame:
     """Rounded same-date temperature differences for every pair."""
     lines = typed.select("station_id", "datetime", "temp")
-    return gaps.daily_gap(_side(lines, pairs, LEFT), _side(lines, pairs, RIGHT), keys=("pair_id",))
+    right = _right_of_pairs(lines, pairs).select(
+        "pair_id", "left_station_id", F.col("datetime").alias("right_datetime"), F.col("temp").alias("right_temp")
+    )
+    left = lines.select(
+        F.col("station_id").alias("left_station_id"),
+        F.col("datetime").alias("left_datetime"),
+        F.col("temp").alias("left_temp"),
+    )
+    cond = (right["left_station_id"] == left["left_station_id"]) & (F.col("right_datetime") == F.col("left_datetime"))
+    joined = right.join(left, cond, "left")
+    return joined.select(
+        "pair_id",
+        "left_temp",
+        "right_temp",
+        month_key("left_datetime").alias("month"),
+        round_half_up(abs_difference("right_temp", "left_temp")).alias("difference"),
+    )
 
 
 def pair_monthly_max_gap(typed: DataFrame, pairs: DataFrame) -> DataFrame:
     """Largest rounded same-date temperature difference per pair and month."""
     lines = typed.select("station_id", "datetime", "temp")
-    r_ext = gaps.date_extremes(lines, ("station_id",), "r_")
+    r_ext = _right_of_pairs(gaps.date_extremes(lines, ("station_id",), "r_"), pairs)
     l_ext = gaps.date_extremes(lines.where(F.col("datetime").isNotNull()), ("station_id",), "l_")
-    per_date = gaps.gap_from_extremes(_side(r_ext, pairs, RIGHT), _side(l_ext, pairs, LEFT), keys=("pair_id",))
+    l_ext = l_ext.withColumnRenamed("station_id", "left_station_id")
+    per_date = gaps.gap_from_extremes(r_ext, l_ext, keys=("left_station_id",), carry=("pair_id",))
     return per_date.groupBy("pair_id", "month").agg(F.max("max_difference").alias("max_difference"))
 
 
