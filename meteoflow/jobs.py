@@ -376,3 +376,8 @@ def station_quality_monthly_job(spark: SparkSession, root: str) -> DataFrame:
         sources.uploads(spark, root, ("upload_id", "station_id")),
         sources.stations(spark, root, ("station_id", "name")),
     )
+
+
+def pair_match_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Right lines with and without a same-date left line, per registered pair and month."""
+    return pairs.pair_match_counts(typed(spark, root), _pairs(spark, root))

@@ -96,3 +96,28 @@ def pair_compare_wind(typed: DataFrame, pairs: DataFrame) -> DataFrame:
 def pair_compare_extremes(typed: DataFrame, pairs: DataFrame) -> DataFrame:
     """Monthly lowest and highest temperature of both stations of every pair."""
     return _pair_compare(compare.compare_extremes, typed, pairs)
+
+
+def pair_match_counts(typed: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Per pair and month of the right side's date: right lines with and without a left match.
+
+    A right line is matched when a line of the pair's left station has the
+    same date text. Lines are first counted per (station, date), and the left
+    side is reduced to its distinct dates, so every join sees one row per
+    station date. month is the first seven characters of the right date (NULL
+    for a NULL date).
+    """
+    per_date = typed.groupBy("station_id", "datetime").agg(F.count(F.lit(1)).alias("n"))
+    right = _right_of_pairs(per_date, pairs)
+    left_dates = (
+        per_date.where(F.col("datetime").isNotNull())
+        .select(F.col("station_id").alias("left_station_id"), "datetime")
+        .withColumn("_hit", F.lit(True))
+    )
+    joined = right.join(left_dates, ["left_station_id", "datetime"], "left")
+    hit = F.coalesce(F.col("_hit"), F.lit(False))
+    return joined.groupBy("pair_id", month_key("datetime").alias("month")).agg(
+        F.sum("n").alias("right_lines"),
+        F.sum(F.when(hit, F.col("n")).otherwise(0)).alias("matched_lines"),
+        F.sum(F.when(hit, 0).otherwise(F.col("n"))).alias("unmatched_lines"),
+    )
