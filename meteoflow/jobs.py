@@ -381,3 +381,8 @@ def station_quality_monthly_job(spark: SparkSession, root: str) -> DataFrame:
 def pair_match_counts_job(spark: SparkSession, root: str) -> DataFrame:
     """Right lines with and without a same-date left line, per registered pair and month."""
     return pairs.pair_match_counts(typed(spark, root), _pairs(spark, root))
+
+
+def resend_corrections_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per resent file: re-delivered station dates and temperatures changed or filled."""
+    return current_plan.resend_corrections(typed(spark, root), sources.uploads(spark, root, ("upload_id", "station_id", "file_path")))

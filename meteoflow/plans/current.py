@@ -12,7 +12,7 @@ nothing and files may be merged in any grouping.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meteoflow.functions import month_key
@@ -65,3 +65,44 @@ def touched_groups(typed_batch: DataFrame) -> DataFrame:
     """(station_id, month) groups a batch of typed lines can change."""
     keyed = typed_batch.where(F.col("station_id").isNotNull() & F.col("datetime").isNotNull())
     return keyed.select("station_id", month_key("datetime").alias("month")).distinct()
+
+
+def resend_corrections(typed: DataFrame, uploads: DataFrame) -> DataFrame:
+    """Per resent file: station dates it re-delivered and temperatures it changed or filled.
+
+    A resent file is one whose path ends in ``.resend.csv``. Each file's line
+    for a (station, date) key is the file's greatest line (as in current
+    readings); the earlier version of a key is the line of the file delivered
+    just before, by ``received_at`` then ``upload_id``. ``compared`` counts the
+    file's keys that had an earlier version, ``temp_changed`` those whose
+    temperature differs from it (both present), ``temp_filled`` those whose
+    earlier temperature was missing and is now present. Versions are ordered
+    within a key only, so the window never holds more than one key's files.
+    """
+    keyed = typed.where(F.col("station_id").isNotNull() & F.col("datetime").isNotNull())
+    per_file = keyed.groupBy("station_id", "datetime", "upload_id").agg(
+        F.max(F.struct(*_PRECEDENCE)).alias("w")
+    )
+    versions = per_file.select(
+        "station_id", "datetime", "upload_id", F.col("w.received_at").alias("received_at"), F.col("w.temp").alias("temp")
+    )
+    order = Window.partitionBy("station_id", "datetime").orderBy("received_at", "upload_id")
+    with_prev = versions.withColumns(
+        {"prev_temp": F.lag("temp").over(order), "has_prev": F.lag("upload_id").over(order).isNotNull()}
+    )
+    resent = uploads.where(F.col("file_path").endswith(".resend.csv")).select("upload_id", "station_id")
+    mine = with_prev.join(resent.select("upload_id"), "upload_id", "left_semi")
+    counts = mine.groupBy("upload_id").agg(
+        F.count(F.lit(1)).alias("keys"),
+        F.count(F.when(F.col("has_prev"), True)).alias("compared"),
+        F.count(
+            F.when(F.col("has_prev") & F.col("temp").isNotNull() & F.col("prev_temp").isNotNull() & (F.col("temp") != F.col("prev_temp")), True)
+        ).alias("temp_changed"),
+        F.count(F.when(F.col("has_prev") & F.col("temp").isNotNull() & F.col("prev_temp").isNull(), True)).alias("temp_filled"),
+    )
+    zero = F.lit(0).cast("long")
+    return resent.join(counts, "upload_id", "left").select(
+        "upload_id",
+        "station_id",
+        *[F.coalesce(F.col(c), zero).alias(c) for c in ("keys", "compared", "temp_changed", "temp_filled")],
+    )
