@@ -6,6 +6,7 @@ from meteoflow.functions.dates import (
     is_month_key,
     is_valid_datetime,
     leading_date,
+    month_close_utc,
     month_key,
     month_of_year,
     month_start_utc,
@@ -26,6 +27,7 @@ __all__ = [
     "is_unreadable",
     "is_valid_datetime",
     "leading_date",
+    "month_close_utc",
     "month_key",
     "month_of_year",
     "month_start_utc",

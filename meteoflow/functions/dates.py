@@ -97,3 +97,14 @@ def month_start_utc(month: Column | str) -> Column:
     """First instant (UTC) of the month named by a well-formed month key."""
     d = parse_month(month)
     return F.timestamp_seconds(F.unix_date(d).cast("long") * F.lit(86400))
+
+
+def month_close_utc(month: Column | str, lateness_days: int = 0) -> Column:
+    """First instant (UTC) of the following month plus ``lateness_days`` days.
+
+    Computed on dates and epoch seconds only, so the session time zone (and
+    its daylight-saving shifts) cannot move it.
+    """
+    next_month = F.add_months(parse_month(month), 1)
+    seconds = (F.unix_date(next_month).cast("long") + F.lit(int(lateness_days))) * F.lit(86400)
+    return F.timestamp_seconds(seconds)

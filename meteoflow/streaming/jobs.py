@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from meteoflow.functions import is_month_key, month_key, month_start_utc, read_measure
+from meteoflow.functions import is_month_key, month_close_utc, month_key, read_measure
 from meteoflow.plans import gaps as gap_plan
 from meteoflow.plans import incremental as inc
 from meteoflow.plans import maintained
@@ -169,8 +169,7 @@ def start_monthly_summary_bounded(
         *[read_measure(m).alias(m) for m in ("temp", "humidity", "windspeed")],
         "received_at",
     ).where(is_month_key("month"))
-    close_at = month_start_utc("month") + F.expr("INTERVAL 1 MONTH") + F.expr(f"INTERVAL {int(lateness_days)} DAYS")
-    stamped = obs.withColumn("close_at", close_at)
+    stamped = obs.withColumn("close_at", month_close_utc("month", lateness_days))
 
     def each(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession

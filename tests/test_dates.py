@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from meteoflow.functions import (
     is_month_key,
+    month_close_utc,
     is_valid_datetime,
     leading_date,
     month_key,
@@ -64,3 +67,18 @@ def test_utc_date_ignores_session_zone(spark):
         assert df.select(utc_date("ts")).first()[0] == dt.date(2020, 1, 2)
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_month_close_ignores_session_zone(spark):
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame([("2020-03",), ("2020-12",), ("2021-02",)], "m string")
+        got = [r[0] for r in df.select(F.unix_seconds(month_close_utc("m", 35))).collect()]
+        want = [
+            int(dt.datetime(2020, 4, 1, tzinfo=dt.timezone.utc).timestamp()) + 35 * 86400,
+            int(dt.datetime(2021, 1, 1, tzinfo=dt.timezone.utc).timestamp()) + 35 * 86400,
+            int(dt.datetime(2021, 3, 1, tzinfo=dt.timezone.utc).timestamp()) + 35 * 86400,
+        ]
+        assert got == want
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
