@@ -49,8 +49,12 @@ def is_month_key(c: Column | str) -> Column:
 
 
 def year_of_month_key(c: Column | str) -> Column:
-    """Calendar year of a month key as a long, from its first four characters."""
-    return F.substring(_col(c), 1, 4).cast("long")
+    """Calendar year of a month key as a long, from its first four characters.
+
+    NULL when those characters are not a number (odd keys such as ``07/02/2``),
+    in ANSI mode too.
+    """
+    return F.substring(_col(c), 1, 4).try_cast("long")
 
 
 def parse_month(c: Column | str) -> Column:

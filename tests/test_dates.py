@@ -82,3 +82,11 @@ def test_month_close_ignores_session_zone(spark):
         assert got == want
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_year_filter_on_odd_month_keys_under_ansi(spark):
+    from meteoflow.operators import filter_years
+
+    spark.conf.set("spark.sql.ansi.enabled", "true")
+    df = spark.createDataFrame([("2020-01", 1.0), ("07/02/2", 2.0), (None, 3.0), ("2023-05", 4.0)], "month string, v double")
+    assert [r["month"] for r in filter_years(df, [2020, 2021, 2022]).collect()] == ["2020-01"]
