@@ -7,10 +7,10 @@ so similar documents must share some shingle in a short prefix of theirs.
 1. Documents with equal sets are represented by one of them.
 2. Documents that share a min-hash band are compared with the band's most typical document
    only. This joins large groups of near copies without comparing all their pairs.
-3. Between the groups found so far, documents that share a prefix shingle become candidates.
-   Equal postings of one group meet once. Each document's prefix is then lengthened by its
-   estimated candidate cost, and candidates must share as many more prefix shingles before
-   their whole sets are compared. No link is missed.
+3. Between the groups found so far, documents that share a prefix shingle become candidates
+   if their sizes, the shingle's places and parity sketches of their sets allow a link. Each
+   document's prefix is then lengthened by its estimated candidate cost, and candidates must
+   share as many more prefix shingles before their whole sets are compared. No link is missed.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meteoflow.llm.arrow import map_texts
@@ -31,7 +31,9 @@ from meteoflow.llm.word_hashes import word_hashes
 # make the estimates sharp; fewer cost time, not results.
 SLOT_BITS = 23
 BANDS, BAND_WIDTH = 8, 4
-PROFILE = "doc_id long, n_shingles long, print_sum long, print_mix long, typical double, matches int, place array<int>, prefix array<long>, bands array<long>"
+# Bits of the parity sketch: at most one of them differs for each shingle in which two sets do.
+PARITY_BITS = 256
+PROFILE = "doc_id long, n_shingles long, print_sum long, print_mix long, typical double, matches int, place array<int>, prefix array<long>, bands array<long>, parity array<long>"
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -93,7 +95,7 @@ def profile(documents: DataFrame, width: int, percent: int) -> DataFrame:
         found, first = np.unique(every, return_index=True)
         n = len(found)
         if not n:
-            return 0, 0, 0, 0.0, 0, [], [], []
+            return 0, 0, 0, 0.0, 0, [], [], [], []
         level = rarest(of_slot[words >> np.uint64(64 - SLOT_BITS)], width)[first]
         order = np.sort((level.astype(np.uint64) << np.uint64(56)) | (found >> np.uint64(8)))
         needed = -(-percent * n // 100)
@@ -108,6 +110,7 @@ def profile(documents: DataFrame, width: int, percent: int) -> DataFrame:
             bands = (bands ^ column) * _MIX
             bands ^= bands >> np.uint64(32)
         mixed = (found ^ (found >> np.uint64(31))) * _MIX
+        parity = np.bincount((mixed >> np.uint64(64 - PARITY_BITS.bit_length() + 1)).astype(np.int64), minlength=PARITY_BITS) % 2
         signed = lambda values: values.view(np.int64)
         return (
             n,
@@ -118,11 +121,12 @@ def profile(documents: DataFrame, width: int, percent: int) -> DataFrame:
             shared.astype(np.int32),
             signed(prefix[shared]),
             signed(bands),
+            np.packbits(parity.astype(np.uint8)).view(np.int64),
         )
 
     def describe_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = [field.split()[0] for field in PROFILE.split(", ")]
-        kinds = [pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.int32(), pa.list_(pa.int32()), pa.list_(pa.int64()), pa.list_(pa.int64())]
+        kinds = [pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.int32(), pa.list_(pa.int32()), *[pa.list_(pa.int64())] * 3]
         for batch in batches:
             words, starts = word_hashes(batch.column("text"))
             rows = [describe(words[start:end], levels.value) for start, end in zip(starts, starts[1:])]
@@ -167,34 +171,33 @@ def band_pairs(profiles: DataFrame) -> DataFrame:
 def prefix_pairs(profiles: DataFrame, percent: int) -> DataFrame:
     """Candidate pairs between components: they share prefix shingles and may be similar enough.
 
-    ``profiles`` has a component for every document. Documents of one component with the same
-    size and the same place of a shingle are one posting, and only postings that can belong
-    to a link are opened again.
+    ``profiles`` has a component for every document. Shingles that only one component has in
+    its prefixes are dropped before documents meet.
     """
     n = F.col("n_shingles")
-    base = n - F.ceil(percent * n / 100) + 1
-    key = ["token", "component", "n_shingles", "place"]
-    postings = profiles.select("doc_id", "component", n, base.alias("base"), F.explode(F.arrays_zip("prefix", "place")).alias("at")).select(
-        "doc_id", "component", "n_shingles", F.col("at.prefix").alias("token"), F.col("at.place").alias("place")
-    ).where(F.col("place") < base)
-    postings = stored(postings, "similar-postings")
-    grouped = postings.select(key).distinct()
-    named = lambda side: [F.col(name).alias(f"{side}_{name}" if name != "token" else name) for name in key]
-    short, long = grouped.select(named("short")), grouped.select(named("long"))
-
-    def may_link() -> Column:
-        sizes = F.col("short_n_shingles") + F.col("long_n_shingles")
-        rest = F.least(F.col("short_n_shingles") - F.col("short_place"), F.col("long_n_shingles") - F.col("long_place"))
-        ordered = F.struct("short_n_shingles", "short_component") < F.struct("long_n_shingles", "long_component")
-        return ordered & (F.col("short_component") != F.col("long_component")) & ((100 + percent) * rest >= percent * sizes)
-
-    met = stored(short.join(long, "token").where(may_link()), "similar-met")
-
-    def opened(frame: DataFrame, side: str) -> DataFrame:
-        members = postings.select(*named(side), F.col("doc_id").alias(side))
-        return frame.join(members, ["token", *[f"{side}_{name}" for name in key if name != "token"]])
-
-    pairs = opened(opened(met, "short"), "long").select("short", "long").distinct()
+    postings = (
+        profiles.select("doc_id", "component", "n_shingles", "parity", F.explode(F.arrays_zip("prefix", "place")).alias("at"))
+        .select("doc_id", "component", "n_shingles", "parity", F.col("at.prefix").alias("token"), F.col("at.place").alias("place"))
+        .where(F.col("place") <= n - F.ceil(percent * n / 100))
+    )
+    components = postings.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    met = stored(components.where("low != high").select("token"), "similar-tokens")
+    postings = postings.join(broadcast_if_small(met), "token", "left_semi")
+    named = lambda side: postings.select("token", *[F.col(name).alias(f"{side}_{name}") for name in postings.columns if name != "token"])
+
+    sizes = F.col("short_n_shingles") + F.col("long_n_shingles")
+    rest = F.least(F.col("short_n_shingles") - F.col("short_place"), F.col("long_n_shingles") - F.col("long_place"))
+    ordered = F.struct("short_n_shingles", "short_component") < F.struct("long_n_shingles", "long_component")
+    differ = sum(F.bit_count(F.col("short_parity")[k].bitwiseXOR(F.col("long_parity")[k])) for k in range(PARITY_BITS // 64))
+    may_link = (
+        (F.col("short_component") != F.col("long_component"))
+        & ordered
+        & ((100 + percent) * rest >= percent * sizes)
+        & ((100 + percent) * differ <= (100 - percent) * sizes)
+    )
+    pairs = named("short").join(named("long"), "token").where(may_link).select(F.col("short_doc_id").alias("short"), F.col("long_doc_id").alias("long"))
+    pairs = stored(pairs.distinct(), "similar-candidates")
+
     details = profiles.select("doc_id", "matches", "prefix")
     sided = lambda side: details.select(*[F.col(name).alias(side if name == "doc_id" else f"{side}_{name}") for name in details.columns])
     shared = F.size(F.array_intersect("short_prefix", "long_prefix"))
