@@ -27,7 +27,7 @@ PRE_TOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L
 SPACE = " \t\n\x0b\x0c\r\x85\xa0  -     　"
 WORD = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 # Words a worker holds before it starts over, and the length from which they aren't held.
-CACHED = 300_000
+CACHED = 700_000
 LONG = 100
 
 
