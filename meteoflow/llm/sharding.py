@@ -90,7 +90,7 @@ def add_shard(slot_map: DataFrame, sizes: DataFrame, shards: int) -> DataFrame:
     """
     loads = slot_map.join(sizes, "virtual_slot", "left").fillna(0, ["n_bytes"])
     by_shard = Window.partitionBy("shard")
-    taken = F.sum("n_bytes").over(by_shard.orderBy("n_bytes", "virtual_slot"))
+    taken = F.sum("n_bytes").over(by_shard.orderBy(F.xxhash64("virtual_slot"), "virtual_slot"))
     surplus = F.sum("n_bytes").over(by_shard) - F.sum("n_bytes").over(Window.partitionBy("version")) / (shards + 1)
     return loads.select(
         "virtual_slot",

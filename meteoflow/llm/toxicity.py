@@ -138,8 +138,10 @@ def train(texts: list[str], labels: np.ndarray) -> Model:
     weights = gru.initial(1 + 2 * len(GRAMS), HIDDEN)
     if len(set(labels.tolist())) < 2:
         return Model([np.zeros(1 << SLOT_BITS, np.float32)] * (1 + len(GRAMS)), weights)
-    halves = [words_of(pa.array(texts[k::2], pa.string())) for k in (0, 1)]
-    evidence = [weigh_evidence(words, labels[k::2]) for k, words in enumerate(halves)]
+    by_label = np.argsort(labels, kind="stable")
+    labels_of = [labels[by_label[k::2]] for k in (0, 1)]
+    halves = [words_of(pa.array([texts[at] for at in by_label[k::2]], pa.string())) for k in (0, 1)]
+    evidence = [weigh_evidence(words, own) for words, own in zip(halves, labels_of)]
     tables = [inputs(words.distinct, evidence[1 - k]) for k, words in enumerate(halves)]
     adam, highest = gru.Adam(weights, rate=0.02), {}
     for turn in range(ROUNDS):
@@ -147,8 +149,8 @@ def train(texts: list[str], labels: np.ndarray) -> Model:
             if turn & (turn - 1) == 0:  # turns 0, 1, 2, 4, 8, ...
                 _, best, (places, mask, _) = text_scores(words, table, weights)
                 highest[k] = table[words.numbers[places[:, best]]], mask[:, best]
-            own = labels[k::2]
-            importance = np.where(own == 1, (own == 0).sum() / max(1, (own == 1).sum()), 1.0) ** 0.5
+            own = labels_of[k]
+            importance = np.where(own == 1, max(1, (own == 0).sum()) / max(1, (own == 1).sum()), 1.0) ** 0.5
             adam.step(gru.gradients(*highest[k], own, weights, importance))
     return Model(weigh_evidence(words_of(pa.array(texts, pa.string())), labels), weights)
 
