@@ -108,7 +108,9 @@ def _records(spark: SparkSession, table: str, reload: bool = False) -> list[tupl
     if reload or table not in _RECORDS:
         try:
             rows = spark.read.schema(RECORD_SCHEMA).json(_progress_dir(table)).collect()
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             rows = []
         _RECORDS[table] = [(r["batch"], r["month"], r["empty"]) for r in rows]
     return _RECORDS[table]
@@ -199,13 +201,16 @@ def read_live(spark: SparkSession, table: str, schema: str, parts=None, reload:
     return df.drop("batch", "part")
 
 
+def files_of(spark: SparkSession, table: str, batches: list[str]) -> DataFrame:
+    """``upload_id`` of every file that the committed ``batches`` took."""
+    paths = [os.path.join(_files_dir(table), f"batch={b}") for b in batches]
+    return spark.read.schema("upload_id bigint").parquet(*paths)
+
+
 def handled_files(spark: SparkSession, table: str) -> DataFrame | None:
     """``upload_id`` of every file handled by a committed batch, or None."""
     done = sorted(committed_batches(spark, table, reload=False))
-    if not done:
-        return None
-    paths = [os.path.join(_files_dir(table), f"batch={b}") for b in done]
-    return spark.read.schema("upload_id bigint").parquet(*paths)
+    return files_of(spark, table, done) if done else None
 
 
 def run_batches(

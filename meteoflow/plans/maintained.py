@@ -106,19 +106,15 @@ def refresh_incrementally(
 
     ``root`` holds two tables, ``current`` and ``summary``. Only (station,
     month) groups touched by a batch are recomputed; the other rows of the
-    touched months are carried over unchanged.
+    touched months are carried over unchanged. A batch that stopped after its
+    current readings were committed is summarised first, for exactly the files
+    it had taken; files that landed since become batches of their own.
     """
     current_table = os.path.join(root, "current")
     summary_table = os.path.join(root, "summary")
-    inc.committed_batches(spark, current_table, reload=True)
     upsert = upsert_step(spark, uploads, current_table)
 
-    def step(batch_lines: DataFrame, batch: str) -> list:
-        if batch in inc.committed_batches(spark, current_table, reload=False):
-            months = [m for b, m, _ in inc.committed(spark, current_table, reload=False) if b == batch and m is not None]
-        else:
-            months = upsert(batch_lines, batch)
-            inc.commit(spark, current_table, batch, months, files=batch_lines)
+    def summarise(batch_lines: DataFrame, batch: str, months: list) -> list:
         if not months:
             return []
         touched = touched_groups(typed_lines(batch_lines, uploads))
@@ -135,6 +131,16 @@ def refresh_incrementally(
         inc.write_batch(out.withColumn("part", inc.month_part("month")), summary_table, batch)
         return months
 
+    def step(batch_lines: DataFrame, batch: str) -> list:
+        months = upsert(batch_lines, batch)
+        inc.commit(spark, current_table, batch, months, files=batch_lines)
+        return summarise(batch_lines, batch, months)
+
+    stopped = inc.committed_batches(spark, current_table) - inc.committed_batches(spark, summary_table)
+    for batch in sorted(stopped):
+        lines = readings.join(inc.files_of(spark, current_table, [batch]), "upload_id", "left_semi")
+        months = [m for b, m, _ in inc.committed(spark, current_table, reload=False) if b == batch and m is not None]
+        inc.commit(spark, summary_table, batch, summarise(lines, batch, months), files=lines)
     return inc.run_batches(spark, readings, summary_table, step, period, max_batches)
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from meteoflow import sources
@@ -63,3 +64,24 @@ def test_files_landing_later_in_a_handled_period_are_picked_up(spark, small, wor
     maintained.upsert_incrementally(spark, readings, uploads, current_table, "year")
     want = current.current_readings(landing.typed_lines(readings, uploads))
     assert_frames_equal(maintained.read_current(spark, current_table), want)
+
+
+def test_refresh_stopped_between_its_tables_loses_no_files(spark, small, workdir, monkeypatch):
+    readings, uploads = _inputs(spark, small)
+    root = os.path.join(workdir, "stopped")
+    # The first run sees a third of the files and stops before the second year's summary is recorded.
+    first = readings.where((F.col("upload_id") % 3 == 0) & (F.year("received_at") <= 2021))
+    record = incremental.commit
+
+    def stop(spark, table, batch, *args, **kwargs):
+        if table.endswith("summary") and batch.startswith("000001"):
+            raise InterruptedError
+        record(spark, table, batch, *args, **kwargs)
+
+    monkeypatch.setattr(incremental, "commit", stop)
+    with pytest.raises(InterruptedError):
+        maintained.refresh_incrementally(spark, first, uploads, root, "year")
+    monkeypatch.undo()
+    maintained.refresh_incrementally(spark, readings, uploads, root, "year")
+    want = current.monthly_summary_current(current.current_readings(landing.typed_lines(readings, uploads)))
+    assert_frames_equal(maintained.read_summary(spark, root), want)
