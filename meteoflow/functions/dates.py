@@ -16,11 +16,11 @@ def _col(c: Column | str) -> Column:
 
 
 # A whole datetime: yyyy-MM-dd, optionally followed by T and a time HH:mm:ss.
-DATETIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?$"
+DATETIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?\z"
 # The start of a datetime: yyyy-MM-dd, anything may follow.
 DATE_PREFIX_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
 # A month key: four digits, a hyphen and a month number 01 to 12.
-MONTH_KEY_PATTERN = r"^[0-9]{4}-(0[1-9]|1[0-2])$"
+MONTH_KEY_PATTERN = r"^[0-9]{4}-(0[1-9]|1[0-2])\z"
 
 
 def month_key(c: Column | str) -> Column:

@@ -90,3 +90,8 @@ def test_year_filter_on_odd_month_keys_under_ansi(spark):
     spark.conf.set("spark.sql.ansi.enabled", "true")
     df = spark.createDataFrame([("2020-01", 1.0), ("07/02/2", 2.0), (None, 3.0), ("2023-05", 4.0)], "month string, v double")
     assert [r["month"] for r in filter_years(df, [2020, 2021, 2022]).collect()] == ["2020-01"]
+
+
+def test_final_line_break_is_no_valid_date(spark):
+    rows = spark.createDataFrame([("2020-01-01",), ("2020-01-01\n",)], "d string")
+    assert [r[0] for r in rows.select(is_valid_datetime("d")).collect()] == [True, False]
