@@ -227,10 +227,15 @@ def validate_uploads_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_readings_job(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    """Set failing lines aside with reasons; returns the quarantined lines as written."""
+    """Set failing lines aside with reasons; returns the quarantined lines as written.
+
+    The other lines are written unchanged to a folder of the same name ending in
+    ``-passed``.
+    """
     target = target or sources.fresh_dir(spark, "quarantine")
-    failing, _passing = landing.split_quarantine(sources.readings(spark, root))
+    failing, passing = landing.split_quarantine(sources.readings(spark, root))
     failing.write.mode("overwrite").parquet(target)
+    passing.write.mode("overwrite").parquet(f"{target}-passed")
     return spark.read.parquet(target)
 
 
@@ -361,12 +366,22 @@ def chart_series_job(
     left_name: str | None = None,
     right_name: str | None = None,
     years: Iterable[int] = DEFAULT_YEARS,
+    results: str | None = None,
 ) -> DataFrame:
-    """Run the batch job, read its stored results back and align two series for charting."""
+    """Read the batch job's stored results back and align two series for charting.
+
+    ``results`` is the output root of an earlier batch run; without it the job runs
+    first. All chart tables are written below the ``charts`` folder there, one folder
+    each, and the combined one is returned.
+    """
     left_name, right_name = _pair(spark, root, left_name, right_name)
-    output_root = sources.fresh_dir(spark, "weather_batch")
-    weather_batch_job(spark, root, output_root, left_name, right_name)
-    return batch.chart_tables(spark, output_root, left_name, right_name, years)["chart"]
+    if results is None:
+        results = sources.fresh_dir(spark, "weather_batch")
+        weather_batch_job(spark, root, results, left_name, right_name)
+    tables = batch.chart_tables(spark, results, left_name, right_name, years)
+    for name, table in tables.items():
+        sources.csv_sink(table, f"{results}/charts/{name}")
+    return tables["chart"]
 
 
 def station_quality_monthly_job(spark: SparkSession, root: str) -> DataFrame:
