@@ -12,13 +12,13 @@ stations' registered names for the name-based jobs.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteoflow import sources
-from meteoflow.plans import batch, compare, gaps, landing, maintained, monthly, pairs, regional
+from meteoflow.plans import batch, climate, compare, gaps, landing, maintained, monthly, pairs, regional
 from meteoflow.plans import current as current_plan
 from meteoflow.plans.observations import clean_observations
 
@@ -360,6 +360,17 @@ def weather_batch_job(
     return batch.run_weather_batch(spark, raw, output_root, left_name, right_name)
 
 
+def weather_batch_from_csv(
+    spark: SparkSession, layouts: Mapping[str, Iterable[str] | str], output_root: str, left_name: str, right_name: str
+) -> DataFrame:
+    """The batch job over CSV station files of several column orders.
+
+    ``layouts`` maps each header line to the files or folders written with it.
+    """
+    raw = sources.csv_scan(spark, layouts, columns=("name", "datetime", "temp", "humidity", "windspeed"))
+    return batch.run_weather_batch(spark, raw, output_root, left_name, right_name)
+
+
 def chart_series_job(
     spark: SparkSession,
     root: str,
@@ -401,3 +412,42 @@ def pair_match_counts_job(spark: SparkSession, root: str) -> DataFrame:
 def resend_corrections_job(spark: SparkSession, root: str) -> DataFrame:
     """Per resent file: re-delivered station dates and temperatures changed or filled."""
     return current_plan.resend_corrections(typed(spark, root), sources.uploads(spark, root, ("upload_id", "station_id", "file_path")))
+
+
+# --- climate of stations and of the network -----------------------------------------------
+
+
+def current_readings(spark: SparkSession, root: str) -> DataFrame:
+    """One current reading per registered station and date."""
+    return current_plan.current_readings(typed(spark, root))
+
+
+def monthly_anomalies_job(spark: SparkSession, root: str, years: Iterable[int] = DEFAULT_YEARS) -> DataFrame:
+    """Difference of each station's month from its usual temperature in that month of the year."""
+    return climate.monthly_anomalies(current_readings(spark, root), years)
+
+
+def heat_waves_job(spark: SparkSession, root: str, threshold: float = 30.0, min_days: int = 3) -> DataFrame:
+    """Every heat wave of every registered station."""
+    return climate.heat_waves(current_readings(spark, root), threshold, min_days)
+
+
+def coast_inland_gap_job(spark: SparkSession, root: str) -> DataFrame:
+    """Same-day temperature gap between coastal and inland stations per climate zone and month."""
+    return climate.coast_inland_gap(
+        current_readings(spark, root), sources.stations(spark, root, ("station_id", "kind", "region_code")), sources.regions(spark, root)
+    )
+
+
+def monthly_wind_vector_job(spark: SparkSession, root: str) -> DataFrame:
+    """Prevailing wind direction, resultant speed and steadiness per series and month."""
+    return climate.monthly_wind_vector(sources.readings(spark, root, ("name", "datetime", "windspeed", "winddir")))
+
+
+def identify_unregistered_files_job(spark: SparkSession, root: str) -> DataFrame:
+    """Files of unregistered senders with the station that their lines name."""
+    return landing.identify_unregistered_files(
+        sources.readings(spark, root, ("upload_id", "name")),
+        sources.uploads(spark, root, ("upload_id", "station_id")),
+        sources.stations(spark, root, ("station_id", "name")),
+    )

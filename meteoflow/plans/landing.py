@@ -174,6 +174,27 @@ def unregistered_names(readings: DataFrame, stations: DataFrame) -> DataFrame:
     )
 
 
+def identify_unregistered_files(readings: DataFrame, uploads: DataFrame, stations: DataFrame) -> DataFrame:
+    """The station behind each file of an unregistered sender, from the names in its lines.
+
+    Letter case and outer spaces of names are ignored. ``station_id`` is given when the
+    file's names lead to exactly one station. Only lines of such files are read into the
+    aggregate, one row per file and name.
+    """
+    key = F.lower(F.trim("name"))
+    unknown = uploads.join(stations.select("station_id"), "station_id", "left_anti").select("upload_id")
+    names = readings.join(unknown, "upload_id", "left_semi").groupBy("upload_id", key.alias("key")).agg(F.count("*").alias("lines"))
+    known = stations.groupBy(key.alias("key")).agg(F.count_distinct("station_id").alias("found"), F.min("station_id").alias("station_id"))
+    files = names.join(known, "key", "left").groupBy("upload_id").agg(
+        F.sum("lines").alias("lines"),
+        F.sum(F.when(F.col("found") > 0, F.col("lines"))).alias("matched_lines"),
+        F.sum("found").alias("candidates"),
+        F.min("station_id").alias("station_id"),
+    )
+    counts = [F.coalesce(name, F.lit(0).cast("long")).alias(name) for name in ("lines", "matched_lines", "candidates")]
+    return unknown.join(files, "upload_id", "left").select("upload_id", *counts, F.when(F.col("candidates") == 1, F.col("station_id")).alias("station_id"))
+
+
 def station_quality_monthly(readings: DataFrame, uploads: DataFrame, stations: DataFrame) -> DataFrame:
     """Per registered station and month: lines and lines failing each check.
 

@@ -27,6 +27,11 @@ ODD_NAMES = [
     "station_coverage",
     "pair_monthly_max_gap",
     "pair_compare_extremes",
+    "monthly_anomalies",
+    "heat_waves",
+    "coast_inland_gap",
+    "monthly_wind_vector",
+    "identify_unregistered_files",
 ]
 
 
