@@ -1,9 +1,9 @@
-"""Removal of passages that repeat across a corpus, found by content-defined line chunks.
+"""Removal of passages that repeat across a corpus, found by short runs of whole lines.
 
-A rolling hash over the hashes of neighbouring lines decides where a chunk of lines ends.
-Boundaries depend only on the lines around them, so a passage pasted at any place of any
-document is cut the same way inside, and equal chunks meet by their hash. Chunks of two or
-more lines whose bytes occur more than once keep their first place and go elsewhere.
+From every line the shortest run that counts as a passage is looked up, once going forward
+and once going backward. A longer passage consists of such runs that overlap, so wherever it
+is pasted all its whole lines are found, down to the last one. Runs whose bytes occur more
+than once keep their first place and go elsewhere; every line stays in one place at least.
 
 A line ends after a line break or after a sentence end followed by a space, so passages
 inside long paragraphs are found as well.
@@ -11,6 +11,8 @@ inside long paragraphs are found as well.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,85 +20,106 @@ from meteoflow.llm.columns import bind
 from meteoflow.llm.storage import broadcast_if_small, stored
 
 LINE_END = "(?<=\\n)|(?<=[.!?] )"
-# One line in this many ends a chunk, on average.
-CHUNK_LINES = 3
-# Chunks of fewer bytes are left alone: short phrases repeat by chance.
+# Runs of two or more lines count from this many bytes: short phrases repeat by chance.
 MIN_BYTES = 60
+# A single line counts from this many words, told by the spaces between them.
+MIN_WORDS = 50
+# Runs up to this many lines are summed directly, longer ones (of very short lines) in a loop.
+NEAR_LINES = 6
 
 
 def chunks(text: Column) -> Column:
-    """Cut ``text`` into chunks of whole lines, as an array of (lines, body).
+    """Cut ``text`` into its lines, as an array of (bytes, long, body).
 
     Joining all bodies gives ``text`` again. A NULL text has no chunks.
     """
 
-    def cut(lines: Column) -> Column:
-        def ends(hashes: Column) -> Column:
-            before = lambda stop: F.coalesce(F.get(hashes, stop - 2), F.lit(0))
-            rolling = lambda stop: F.get(hashes, stop - 1).bitwiseXOR(F.shiftleft(before(stop), 1))
-            is_end = lambda stop: F.pmod(rolling(stop), F.lit(CHUNK_LINES)) == 0
-            last = F.size(lines)
-            return F.filter(F.sequence(F.lit(1), last), lambda stop: (stop == last) | is_end(stop))
+    def measured(line: Column) -> Column:
+        size = F.octet_length(line)
+        spaces = size - F.octet_length(F.replace(line, F.lit(" "), F.lit("")))
+        return F.struct(size.alias("bytes"), ((size >= 2 * MIN_WORDS - 1) & (spaces >= MIN_WORDS - 1)).alias("long"), line.alias("body"))
+
+    return F.transform(F.filter(F.split(text, LINE_END), lambda line: line != ""), measured)
+
+
+def _reach(lines: Column) -> Column:
+    """For every line, how many lines the shortest passage from there has; NULL if the text ends before."""
+
+    def count(line: Column, k: Column) -> Column:
+        found = F.when(line["long"], 1)
+        for n in range(2, NEAR_LINES + 1):
+            total = reduce(Column.__add__, [F.get(lines, k + step)["bytes"] for step in range(1, n)], line["bytes"])
+            found = found.when(total >= MIN_BYTES, n)
+        far = F.aggregate(
+            F.slice(lines, k + 1, MIN_BYTES),
+            F.struct(F.lit(0).alias("n"), F.lit(0).alias("bytes")),
+            lambda sum, line: F.when(sum["bytes"] >= MIN_BYTES, sum).otherwise(
+                F.struct((sum["n"] + 1).alias("n"), (sum["bytes"] + line["bytes"]).alias("bytes"))
+            ),
+            lambda sum: F.when((sum["bytes"] >= MIN_BYTES) & (sum["n"] > 1), sum["n"]),
+        )
+        return found.when(F.get(lines, k + NEAR_LINES).isNotNull(), far)
+
+    return F.transform(lines, count)
 
-        def bodies(stops: Column) -> Column:
-            def body(stop: Column, k: Column) -> Column:
-                start = F.coalesce(F.get(stops, k - 1), F.lit(0))
-                return F.struct(
-                    (stop - start).alias("lines"),
-                    F.array_join(F.slice(lines, start + 1, stop - start), "").alias("body"),
-                )
 
-            return F.transform(stops, body)
+def passages(text: Column) -> Column:
+    """Shortest passages from and up to every line of ``text``, as an array of (start, lines, body)."""
 
-        return bind(bind(F.transform(lines, lambda line: F.xxhash64(line)), ends), bodies)
+    def run(lines: Column, start: Column, count: Column) -> Column:
+        body = F.array_join(F.transform(F.slice(lines, start + 1, count), lambda line: line["body"]), "")
+        return F.when(count.isNotNull(), F.struct(start.alias("start"), count.alias("lines"), body.alias("body")))
 
-    return bind(F.split(text, LINE_END), cut)
+    def both_ways(lines: Column) -> Column:
+        def runs(forward: Column) -> Column:
+            def backward(count: Column, k: Column) -> Column:
+                start = F.size(lines) - k - count
+                return F.when(~F.get(forward, start).eqNullSafe(count), run(lines, start, count))
 
+            ahead = F.transform(forward, lambda count, k: run(lines, k, count))
+            return F.concat(ahead, F.transform(bind(F.reverse(lines), _reach), backward))
 
-def _long_enough(chunk: Column) -> Column:
-    return (chunk["lines"] > 1) & (F.octet_length(chunk["body"]) >= MIN_BYTES)
+        return F.filter(bind(_reach(lines), runs), lambda found: found.isNotNull())
+
+    return bind(chunks(text), both_ways)
 
 
 def repeated_chunks(documents: DataFrame) -> DataFrame:
-    """Places of all chunks that repeat an earlier one: doc_id and the sorted chunk numbers.
+    """Lines of all passages that repeat an earlier one: doc_id and the chunk numbers.
 
     The first place is the one with the smallest doc_id, then the smallest chunk number.
-    Only hashes travel for chunks that occur once. The others are compared by their bytes,
-    so different chunks with equal hashes stay.
+    Short hashes rule out the passages that occur once. The others are compared by the SHA-256
+    of their bytes, so different passages with equal short hashes stay.
     """
-    cut = documents.select("doc_id", chunks(F.col("text")).alias("chunks"))
-    hashes = cut.select(
-        F.explode(F.transform(F.filter("chunks", _long_enough), lambda chunk: F.xxhash64(chunk["body"]))).alias("hash")
-    )
-    common = stored(hashes.groupBy("hash").count().where("count > 1").select("hash"), "line-hashes")
-    places = (
-        cut.select("doc_id", F.posexplode("chunks").alias("number", "chunk"))
-        .where(_long_enough(F.col("chunk")))
-        .select("doc_id", "number", F.col("chunk.body").alias("body"), F.xxhash64("chunk.body").alias("hash"))
-    )
-    shared = stored(places.join(broadcast_if_small(common), "hash", "left_semi"), "line-chunks")
-    first = shared.groupBy("hash", "body").agg(F.min(F.struct("doc_id", "number")).alias("first"))
+    runs = documents.select("doc_id", F.explode(passages(F.col("text"))).alias("run"))
+    digest = F.unhex(F.sha2(F.col("run.body").cast("binary"), 256)).alias("digest")
+    found = stored(runs.select("doc_id", "run.start", "run.lines", F.xxhash64("run.body").alias("hash"), digest), "line-passages")
+    common = stored(found.groupBy("hash").count().where("count > 1").select("hash"), "line-hashes")
+    shared = found.join(broadcast_if_small(common), "hash", "left_semi")
+    first = shared.groupBy("digest").agg(F.min(F.struct("doc_id", "start")).alias("first"))
     return (
-        shared.join(first, ["hash", "body"])
-        .where(F.struct("doc_id", "number") != F.col("first"))
+        shared.join(first, "digest")
+        .where(F.struct("doc_id", "start") != F.col("first"))
         .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_set("number")).alias("numbers"))
+        .agg(F.array_distinct(F.flatten(F.collect_set(F.sequence("start", F.expr("start + lines - 1"))))).alias("numbers"))
     )
 
 
 def remove_repeated_lines(documents: DataFrame) -> DataFrame:
-    """``documents`` with repeated chunks cut from their texts, and what was cut.
+    """``documents`` with repeated passages cut from their texts, and what was cut.
 
-    Adds removed_chunks and removed_bytes. Every row stays, in a text that loses nothing but
+    Adds removed_chunks (lines) and removed_bytes. Every row stays, in a text that loses nothing but
     the repeats; NULL and empty texts come back as they are. Rows that share a doc_id and a
     text count as one place and are treated alike.
     """
     repeats = stored(repeated_chunks(documents), "line-repeats").withColumnsRenamed({"doc_id": "repeat_doc_id", "numbers": "repeat_numbers"})
     joined = documents.join(broadcast_if_small(repeats), documents["doc_id"] == F.col("repeat_doc_id"), "left")
-    kept = F.transform(
-        F.filter(chunks(F.col("text")), lambda chunk, k: ~F.array_contains("repeat_numbers", k)), lambda chunk: chunk["body"]
-    )
-    text = F.when(F.col("repeat_numbers").isNull(), F.col("text")).otherwise(F.array_join(kept, ""))
+
+    def kept(lines: Column) -> Column:
+        numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "repeat_numbers")
+        return F.transform(numbers, lambda k: F.get(lines, k)["body"])
+
+    text = F.when(F.col("repeat_numbers").isNull(), F.col("text")).otherwise(F.array_join(bind(chunks(F.col("text")), kept), ""))
     return joined.select(
         *[text.alias("text") if name == "text" else documents[name] for name in documents.columns],
         F.coalesce(F.size("repeat_numbers"), F.lit(0)).alias("removed_chunks"),

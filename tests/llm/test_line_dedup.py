@@ -1,7 +1,7 @@
 from pyspark.sql import functions as F
 
 from meteoflow.llm import line_dedup
-from tests.llm.rows import ODD, documents, text
+from tests.llm.rows import ODD, documents, sentence, text
 
 
 def test_chunks_join_to_the_text(spark):
@@ -20,5 +20,15 @@ def test_shared_passage_stays_once(spark):
         assert cut[k].text.startswith(text(k, 4)[:100]) and cut[k].text.endswith(text(20 + k, 4)[-100:])
 
 
+def test_passages_of_just_over_fifty_words_go_wherever_they_are_pasted(spark):
+    passages = ["\n".join(sentence(7000 + 10 * k + line, 13) for line in range(4)) + "\n" for k in range(30)]
+    passages += [sentence(8000, 52) + "\n", "Ah. No. So. " * 2 + sentence(8001, 46) + "\nEnd.\n"]
+    around = [(f"{text(100 + k, 3)}\n", text(300 + k, 3)) for k in range(2 * len(passages))]
+    texts = [f"{before}{passages[k % len(passages)]}{after}" for k, (before, after) in enumerate(around)]
+    cut = [row.text for row in line_dedup.remove_repeated_lines(documents(spark, texts)).orderBy("doc_id").collect()]
+    assert cut[len(passages) :] == [before + after for before, after in around[len(passages) :]]
+    assert all(passage in body for passage, body in zip(passages, cut))
+
+
 def test_empty_table(spark):
     assert line_dedup.remove_repeated_lines(documents(spark, [None]).limit(0)).count() == 0
