@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from meteoflow.llm.arrow import map_texts
 from meteoflow.llm.word_hashes import word_hashes
 
-# Window positions that each seed looks at (1) or ignores (0).
-SEEDS = ("11111111", "1110110111", "11010111011", "111001001111")
+# Window positions that each seed looks at (1) or ignores (0). The last one finds items in which
+# every fifth word is replaced.
+SEEDS = ("11111111", "1110110111", "11010111011", "111001001111", "111101111")
 # A reported stretch has this many equal words at least, or the whole of a shorter item ...
 MIN_WORDS = 13
 # ... and this share of equal words.
@@ -64,13 +65,15 @@ def build_index(items: list[tuple[int, str]]) -> Index:
 
 
 def best_stretch(equal: np.ndarray) -> tuple[int, int]:
-    """Start and end of the stretch of ``equal`` with the highest count of equal words in which
-    different words never outweigh ``MIN_SHARE``."""
-    price = MIN_SHARE / (1 - MIN_SHARE)
-    total = np.concatenate([[0.0], np.cumsum(np.where(equal, 1.0, -price))])
-    lowest = np.minimum.accumulate(total)
-    end = int(np.argmax(total - lowest))
-    return int(np.argmin(total[: end + 1])), end
+    """Start and end of the stretch of ``equal`` with the most equal words among those in which
+    their share is ``MIN_SHARE`` or more. It begins and ends with an equal word."""
+    same = np.concatenate([[0], np.cumsum(equal)])
+    # A stretch has the share if the balance at its end is no lower than at its start.
+    balance = 100 * same - round(100 * MIN_SHARE) * np.arange(len(same))
+    begins = np.searchsorted(-np.minimum.accumulate(balance), -balance, "left")
+    end = int(np.argmax(same - same[begins]))
+    inside = np.flatnonzero(equal[begins[end] : end]) + begins[end]
+    return (int(inside[0]), int(inside[-1]) + 1) if len(inside) else (0, 0)
 
 
 def overlaps(index: Index, words: np.ndarray, starts: np.ndarray) -> list[tuple[int, int, int, int, int]]:

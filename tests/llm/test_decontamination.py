@@ -15,3 +15,13 @@ def test_finds_items_despite_replaced_words(spark):
     assert kept.columns == frame.columns and {row.doc_id for row in kept.collect()} == set(range(len(texts))) - {1, 2}
     assert decontamination.find_overlaps(frame, benchmark.limit(0)).count() == 0
     assert decontamination.find_overlaps(frame.limit(0), benchmark).count() == 0
+
+
+def test_whole_items_count_when_replaced_words_split_them(spark):
+    items = [sentence(950 + k, words) for k, words in enumerate((18, 40, 40))]
+    places = [(8, 12), range(4, 40, 5), range(2, 40, 3)]
+    changed = [" ".join("replaced" if k in at else word for k, word in enumerate(item.split())) for item, at in zip(items, places)]
+    frame = documents(spark, [f"{text(5 + k)} {item} {text(9 + k)}" for k, item in enumerate(changed)])
+    benchmark = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    found = {(row.doc_id, row.item_id): row.n_words for row in decontamination.find_overlaps(frame, benchmark).collect()}
+    assert found == {(0, 0): 16, (1, 1): 32}
