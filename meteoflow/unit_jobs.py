@@ -4,7 +4,7 @@ These jobs run a single operator or function of the library on the typed
 observations of every delivered line (or on results derived from them), so
 each block can be checked and timed on its own at full scale. ``left`` and
 ``right`` are the lines of the first registered pair's two stations, matched
-by their registered names; ``gaps`` is that pair's monthly maximum gap.
+by their registered names; ``gaps`` are the monthly maximum gaps of all registered pairs.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from meteoflow import functions as fn
 from meteoflow import jobs, operators, sources
-from meteoflow.plans import monthly
+from meteoflow.plans import monthly, pairs
 
 DEFAULT_YEARS = monthly.DEFAULT_YEARS
 
@@ -32,21 +32,21 @@ def _sides(spark, root):
 
 
 def _gaps(spark, root):
-    return jobs.monthly_max_gap(spark, root)
+    return pairs.pair_monthly_max_gap(jobs.typed(spark, root), sources.station_pairs(spark, root))
 
 
 # --- sources and sinks ------------------------------------------------------------------
 
 
 def csv_sink_job(spark: SparkSession, root: str) -> DataFrame:
-    """Write the left series as CSV, overwrite it with the right series, read back.
+    """Write all observations as CSV, overwrite them with the same, read back.
 
-    Only the right series must come back: overwrite replaces the folder.
+    Every line must come back once: overwrite replaces the folder.
     """
-    left, right = _sides(spark, root)
+    obs = _obs(spark, root)
     path = sources.fresh_dir(spark, "csv_sink")
-    sources.csv_sink(left, path)
-    sources.csv_sink(right, path)
+    sources.csv_sink(obs, path)
+    sources.csv_sink(obs, path)
     return sources.result_scan(
         spark, path, "name string, datetime string, temp double, humidity double, windspeed double"
     )
@@ -84,9 +84,8 @@ def drop_columns_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rename_columns_job(spark: SparkSession, root: str) -> DataFrame:
-    """Left series with its date and temperature renamed for a join."""
-    left, _ = _sides(spark, root)
-    return operators.rename_columns(left, {"datetime": "left_datetime", "temp": "left_temp"})
+    """Observations with their date and temperature renamed for a join."""
+    return operators.rename_columns(_obs(spark, root), {"datetime": "left_datetime", "temp": "left_temp"})
 
 
 def filter_years_job(spark: SparkSession, root: str, years: Iterable[int] = DEFAULT_YEARS) -> DataFrame:
@@ -162,17 +161,17 @@ def agg_max_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def group_by_year_job(spark: SparkSession, root: str) -> DataFrame:
-    """Months with a gap, per calendar year, as an ordered comma-joined list."""
-    per_year = operators.group_by_year(_gaps(spark, root))
-    return per_year.select("year", F.array_join(F.col("months.month_of_year"), ",").alias("months"))
+    """Months with a gap, per pair and calendar year, as an ordered comma-joined list."""
+    per_year = operators.group_by_year(_gaps(spark, root), by=("pair_id",))
+    return per_year.select("pair_id", "year", F.array_join(F.col("months.month_of_year"), ",").alias("months"))
 
 
 # --- sorts ------------------------------------------------------------------------------
 
 
 def sort_by_month_job(spark: SparkSession, root: str) -> DataFrame:
-    """Monthly maximum gaps in month order, NULL month first."""
-    return operators.sort_by_month(_gaps(spark, root), by=())
+    """Monthly maximum gaps in month order within each pair, NULL month first."""
+    return operators.sort_by_month(_gaps(spark, root), by=("pair_id",))
 
 
 def sort_nulls_last_job(spark: SparkSession, root: str) -> DataFrame:
@@ -190,22 +189,22 @@ def month_key_job(spark: SparkSession, root: str) -> DataFrame:
 
 def short_month_label_job(spark: SparkSession, root: str) -> DataFrame:
     """Short label of every gap month."""
-    return _gaps(spark, root).select("month", fn.short_month_label("month").alias("label"))
+    return _gaps(spark, root).select("pair_id", "month", fn.short_month_label("month").alias("label"))
 
 
 def month_of_year_job(spark: SparkSession, root: str) -> DataFrame:
     """Month of year of every gap month."""
-    return _gaps(spark, root).select("month", fn.month_of_year("month").alias("month_of_year"))
+    return _gaps(spark, root).select("pair_id", "month", fn.month_of_year("month").alias("month_of_year"))
 
 
 def parse_month_job(spark: SparkSession, root: str) -> DataFrame:
     """First day of every gap month."""
-    return _gaps(spark, root).select("month", fn.parse_month("month").alias("month_start"))
+    return _gaps(spark, root).select("pair_id", "month", fn.parse_month("month").alias("month_start"))
 
 
 def year_of_job(spark: SparkSession, root: str) -> DataFrame:
     """Calendar year of every gap month."""
-    return _gaps(spark, root).select("month", fn.year_of(fn.parse_month("month")).alias("year"))
+    return _gaps(spark, root).select("pair_id", "month", fn.year_of(fn.parse_month("month")).alias("year"))
 
 
 def divide_job(spark: SparkSession, root: str) -> DataFrame:
