@@ -11,7 +11,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteoflow.llm import bpe, decontamination, line_dedup, quality, sharding, similarity_join, token_counts, toxicity, url_filter
+from meteoflow.llm import (
+    bpe,
+    decontamination,
+    filter_audit,
+    lexical_search,
+    line_dedup,
+    personal_data,
+    quality,
+    sharding,
+    similarity_join,
+    token_counts,
+    toxicity,
+    url_filter,
+)
 from meteoflow.sources.tables import load_table
 
 # Verdict, host and path prefix; the longest rule that fits a page decides.
@@ -98,3 +111,25 @@ def code_documents(spark: SparkSession, root: str, tokenizers: str | None = None
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
+
+
+def search_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The 50 documents that match each benchmark item's words best: item_id, rank, doc_id, score."""
+    return lexical_search.rank_documents(load_table(spark, root, "documents"), load_table(spark, root, "benchmark"), 50)
+
+
+def find_personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data of every document: how much of each form, and all spans as kind:start:end.
+
+    The digest covers the spans told by their form alone.
+    """
+    found = personal_data.find_personal_data(load_table(spark, root, "documents"))
+    formed = F.filter("spans", lambda span: span["kind"].isin(*personal_data.FORMS))
+    written = lambda spans: F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    count = lambda form: F.size(F.filter("spans", lambda span: span["kind"] == form)).cast("long").alias(f"n_{form}")
+    return found.select("doc_id", *map(count, personal_data.FORMS), F.sha2(written(formed), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
+
+
+def audit_filters(spark: SparkSession, root: str) -> DataFrame:
+    """What five text filters remove at each step under every order of applying them, per language."""
+    return filter_audit.audit_filters(load_table(spark, root, "documents", ["doc_id", "text", "lang"]), load_table(spark, root, "labels"))
