@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meteoflow.llm.arrow import map_texts
+from meteoflow.llm.row_filter import without_keys
+from meteoflow.llm.storage import stored
 from meteoflow.llm.word_hashes import word_hashes
 
 # Window positions that each seed looks at (1) or ignores (0). The last one finds items in which
@@ -144,4 +146,4 @@ def find_overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def remove_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``documents`` without those that repeat a benchmark item, columns unchanged."""
-    return documents.join(find_overlaps(documents, benchmark).select("doc_id").distinct(), "doc_id", "left_anti").select(*documents.columns)
+    return without_keys(documents, stored(find_overlaps(documents, benchmark).select("doc_id").distinct(), "contaminated"))

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meteoflow.llm.columns import bind, without, words
+from meteoflow.llm.row_filter import without_keys
 from meteoflow.llm.storage import stored
 
 WINDOW = 8
@@ -176,5 +177,5 @@ def judge(documents: DataFrame) -> DataFrame:
 
 def keep_good(documents: DataFrame) -> DataFrame:
     """The rows of ``documents`` whose texts pass the quality rules, columns unchanged."""
-    kept = stored(judge(documents).where("kept").select("doc_id").distinct(), "quality-kept")
-    return documents.join(kept, "doc_id", "left_semi").select(*documents.columns)
+    rejected = stored(judge(documents).where("not kept").select("doc_id"), "quality-rejected")
+    return without_keys(documents, rejected)

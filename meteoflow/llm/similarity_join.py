@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from meteoflow.llm.arrow import map_texts
 from meteoflow.llm.components import connected_components
+from meteoflow.llm.row_filter import without_keys
 from meteoflow.llm.storage import broadcast_if_small, stored
 from meteoflow.llm.word_hashes import word_hashes
 
@@ -239,4 +240,4 @@ def similar_groups(documents: DataFrame, width: int = 5, percent: int = 80) -> D
 def keep_one_of_each(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """``documents`` with only the first of every group of similar ones, columns unchanged."""
     others = stored(similar_groups(documents, width, percent).where("doc_id != component_id").select("doc_id"), "similar-others")
-    return documents.join(broadcast_if_small(others), "doc_id", "left_anti").select(*documents.columns)
+    return without_keys(documents, others)
