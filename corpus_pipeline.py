@@ -22,8 +22,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without passages that an earlier document has; n_chars follows the text."""
-    cut = line_dedup.remove_repeated_lines(docs)
+    """Documents without passages that an earlier one has; those with little else go. n_chars follows the text."""
+    cut = line_dedup.drop_copies(docs)
     return cut.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
