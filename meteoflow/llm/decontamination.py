@@ -25,19 +25,29 @@ from meteoflow.llm.word_hashes import word_hashes
 # Window positions that each seed looks at (1) or ignores (0). The last one finds items in which
 # every fifth word is replaced.
 SEEDS = ("11111111", "1110110111", "11010111011", "111001001111", "111101111")
-# A reported stretch has this many equal words at least, or the whole of a shorter item ...
+# A reported stretch has this many equal words at least ...
 MIN_WORDS = 13
-# ... and this share of equal words.
+# ... and this share of equal words. Of items up to ``MIN_WORDS`` words the share is enough.
 MIN_SHARE = 0.8
+# Items up to MIN_WORDS words are looked up by every three words in a row: with a fifth of their
+# words replaced three such words remain. Items below WHOLE_WORDS must match in all words, and
+# one or two words say nothing.
+SHORT_SEED = "111"
+WHOLE_WORDS = 8
+# Documents go for matches from this many words: still shorter questions turn up by chance.
+REMOVED_WORDS = 5
 # Benchmark text broadcast at once; larger benchmarks are worked off in blocks.
 BLOCK_BYTES = 32_000_000
 FILTER_BITS = 22
+# Hits, and compared words, held at once.
+BLOCK_HITS = 1_000_000
 
 
 class Index(NamedTuple):
     """Seeds of one block of benchmark items, sorted by hash."""
 
     items: list[int]
+    seeds: list[str]
     words: np.ndarray
     starts: np.ndarray
     hashes: np.ndarray
@@ -59,11 +69,15 @@ def seed_hashes(words: np.ndarray, seed: str) -> np.ndarray:
 def build_index(items: list[tuple[int, str]]) -> Index:
     words, starts = word_hashes(pa.array([text for _, text in items], pa.string()), bare=True)
     found = [seed_hashes(words, seed) for seed in SEEDS]
-    hashes, places = np.concatenate(found), np.concatenate([np.arange(len(part)) for part in found])
+    places = [np.arange(len(part)) for part in found]
+    sizes = np.repeat(np.diff(starts), np.diff(starts))
+    short = np.flatnonzero((sizes >= len(SHORT_SEED)) & (sizes <= MIN_WORDS))
+    short = short[short <= len(words) - len(SHORT_SEED)]
+    hashes, places = np.concatenate([*found, seed_hashes(words, SHORT_SEED)[short]]), np.concatenate([*places, short])
     order = np.argsort(hashes, kind="stable")
     passes = np.zeros(1 << FILTER_BITS, bool)
     passes[hashes >> np.uint64(64 - FILTER_BITS)] = True
-    return Index([item for item, _ in items], words, starts, hashes[order], places[order], passes)
+    return Index([item for item, _ in items], [*SEEDS, *([SHORT_SEED] if len(short) else [])], words, starts, hashes[order], places[order], passes)
 
 
 def best_stretch(equal: np.ndarray) -> tuple[int, int]:
@@ -78,36 +92,60 @@ def best_stretch(equal: np.ndarray) -> tuple[int, int]:
     return (int(inside[0]), int(inside[-1]) + 1) if len(inside) else (0, 0)
 
 
+def enough_words(size: int) -> int:
+    """Equal words that a match of an item of ``size`` words needs."""
+    return size if size < WHOLE_WORDS else min(MIN_WORDS, -(-round(100 * MIN_SHARE) * size // 100))
+
+
+def seed_hits(index: Index, words: np.ndarray, seed: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Places in ``words`` and in the index with equal hashes under ``seed``, in blocks."""
+    hashes = seed_hashes(words, seed)
+    at = np.flatnonzero(index.passes[hashes >> np.uint64(64 - FILTER_BITS)])
+    low, high = (np.searchsorted(index.hashes, hashes[at], side) for side in ("left", "right"))
+    at, low, count = at[high > low], low[high > low], (high - low)[high > low]
+    block = np.cumsum(count) // BLOCK_HITS
+    for start, end in zip(*(np.searchsorted(block, np.unique(block), side) for side in ("left", "right"))):
+        own = count[start:end]
+        rank = np.arange(own.sum()) - np.repeat(np.cumsum(own) - own, own)
+        yield np.repeat(at[start:end], own), index.places[np.repeat(low[start:end], own) + rank]
+
+
 def overlaps(index: Index, words: np.ndarray, starts: np.ndarray) -> list[tuple[int, int, int, int, int]]:
     """(document, item, equal words, first word, end word) of every shared stretch in a batch.
 
     Documents and items are given by their places in the batch and the index. Of several
-    stretches of one item in one document the longest is kept.
+    stretches of one item in one document the longest is kept; once all words of an item are
+    found, its other hits in that document are skipped.
     """
-    pairs = []
-    for seed in SEEDS:
-        hashes = seed_hashes(words, seed)
-        at = np.flatnonzero(index.passes[hashes >> np.uint64(64 - FILTER_BITS)])
-        low, high = (np.searchsorted(index.hashes, hashes[at], side) for side in ("left", "right"))
-        at, low, count = at[high > low], low[high > low], (high - low)[high > low]
-        rank = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-        place = index.places[np.repeat(low, count) + rank]
-        pairs.append(np.stack([np.repeat(at, count), place], axis=1))
-    at, place = np.concatenate(pairs).T
-    item = np.searchsorted(index.starts, place, "right") - 1
-    document = np.searchsorted(starts, at, "right") - 1
-    # Hits of one item at one shift belong to the same alignment.
     found: dict[tuple[int, int], tuple[int, int, int]] = {}
-    for d, i, shift in np.unique(np.stack([document, item, at - place], axis=1), axis=0).tolist():
-        first = max(starts[d], index.starts[i] + shift)
-        end = min(starts[d + 1], index.starts[i + 1] + shift)
-        equal = words[first:end] == index.words[first - shift : end - shift]
-        begin, stop = best_stretch(equal)
-        same = int(equal[begin:stop].sum())
-        enough = min(MIN_WORDS, int(index.starts[i + 1] - index.starts[i]))
-        if same >= enough and same > found.get((d, i), (0,))[0]:
-            offset = int(first - starts[d])
-            found[d, i] = (same, offset + begin, offset + stop)
+    for seed in index.seeds:
+        for at, place in seed_hits(index, words, seed):
+            item = np.searchsorted(index.starts, place, "right") - 1
+            pair = (np.searchsorted(starts, at, "right") - 1) * len(index.items) + item
+            # Hits of one item at one shift belong to the same alignment.
+            span = len(words) + len(index.words)
+            pair, shift = np.divmod(np.unique(pair * span + at - place + len(index.words)), span)
+            pairs, first = np.unique(pair, return_index=True)
+            for key, shifts in zip(pairs.tolist(), np.split(shift - len(index.words), first[1:])):
+                d, i = divmod(key, len(index.items))
+                wanted = index.words[index.starts[i] : index.starts[i + 1]]
+                step = max(1, BLOCK_HITS // len(wanted))
+                for start in range(0, len(shifts), step):
+                    best = found.get((d, i), (enough_words(len(wanted)) - 1,))[0]
+                    if best == len(wanted):
+                        break
+                    places = shifts[start : start + step, None] + np.arange(index.starts[i], index.starts[i + 1])
+                    inside = (places >= starts[d]) & (places < starts[d + 1])
+                    equal = inside & (words[np.where(inside, places, 0)] == wanted)
+                    total = equal.sum(axis=1)
+                    for row in np.argsort(-total, kind="stable"):
+                        if total[row] <= best:
+                            break
+                        begin, stop = best_stretch(equal[row])
+                        same = int(equal[row, begin:stop].sum())
+                        if same > best:
+                            best, offset = same, int(places[row, 0] - starts[d])
+                            found[d, i] = (same, offset + begin, offset + stop)
     return [(*key, *value) for key, value in found.items()]
 
 
@@ -117,8 +155,8 @@ def find_overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``documents`` has doc_id and text, ``benchmark`` item_id and text. Returns doc_id,
     item_id, n_words (equal words), first_word and end_word (the stretch in the document,
     counted in words without pure punctuation). Documents without an overlap give no row,
-    nor do NULL texts, or items too short for any seed. Items are taken once, whatever
-    their number of rows.
+    nor do NULL texts, or items of fewer than three words. Items are taken once, whatever
+    their number of rows; repeated rows of a document give repeated rows.
     """
     items = benchmark.where("text is not null").select(F.col("item_id").cast("long"), "text").distinct()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -145,5 +183,6 @@ def find_overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def remove_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``documents`` without those that repeat a benchmark item, columns unchanged."""
-    return without_keys(documents, stored(find_overlaps(documents, benchmark).select("doc_id").distinct(), "contaminated"))
+    """``documents`` without those that repeat a benchmark item of five words or more, columns unchanged."""
+    found = find_overlaps(documents, benchmark).where(F.col("n_words") >= REMOVED_WORDS)
+    return without_keys(documents, stored(found.select("doc_id").distinct(), "contaminated"))

@@ -3,14 +3,15 @@
 Fixed cutoffs misjudge languages with long words or sources with many lists. Here every
 document's measures are summarised in mergeable quantile sketches per language and source,
 an upper fence is read from each sketch, and documents beyond a fence of their own group
-are rejected.
+are rejected. A sketch counts values in logarithmic buckets that are the same everywhere, so
+sketches merge by adding counts and equal documents always give equal fences.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meteoflow.llm.columns import bind, without, words
@@ -29,6 +30,10 @@ MEASURES = {
     "mean_word_length": 0.75,
     "repeated_line_share": 0.15,
 }
+# Buckets grow by this factor: quantiles are right to within one hundredth of their value.
+BUCKET_GROWTH = 1.02
+# Bucket of the value zero, below all others.
+ZERO = -100_000
 # A fence lies this many interquartile ranges above the third quartile.
 FENCE_SPREADS = 3.0
 # Groups with fewer documents use the merged sketches of their language, or of all.
@@ -118,6 +123,31 @@ def _ratios() -> dict[str, Column]:
     }
 
 
+def sketches(measured: DataFrame) -> DataFrame:
+    """How many documents have a measure in each bucket: lang, source, measure, bucket and n.
+
+    Documents that fail the base rules don't count.
+    """
+    bucket = lambda value: F.when(value > 0, F.ceil(F.ln(value) / F.ln(F.lit(BUCKET_GROWTH))).cast("int")).otherwise(ZERO)
+    values = F.array(*[F.struct(F.lit(name).alias("measure"), bucket(value).alias("bucket")) for name, value in _ratios().items()])
+    each = measured.where(~base_failed()).select("lang", "source", F.explode(values).alias("value")).select("lang", "source", "value.*")
+    return each.groupBy(*each.columns).agg(F.count("*").alias("n"))
+
+
+def _read_fences(counts: DataFrame, keys: list[str], level: str, least: int) -> DataFrame:
+    """Fences of all measures per ``keys`` as a struct named ``level``, NULL for fewer than ``least`` documents."""
+    merged = counts.groupBy(*keys, "measure", "bucket").agg(F.sum("n").alias("n"))
+    group = Window.partitionBy(*keys, "measure")
+    ranked = merged.withColumn("total", F.sum("n").over(group)).withColumn("below", F.sum("n").over(group.orderBy("bucket")))
+    quartile = lambda k: F.min(F.when(4 * F.col("below") >= k * F.col("total"), F.col("bucket")))
+    value = lambda bucket: F.when(bucket == ZERO, 0.0).otherwise(F.pow(F.lit(BUCKET_GROWTH), bucket - 0.5))
+    read = ranked.groupBy(*keys, "measure").agg(value(quartile(1)).alias("low"), value(quartile(3)).alias("high"), F.max("total").alias("total"))
+    floor = F.element_at(F.create_map(*[F.lit(part) for item in MEASURES.items() for part in item]), F.col("measure"))
+    fence = F.col("high") + FENCE_SPREADS * F.greatest(F.col("high") - F.col("low"), floor)
+    each = [F.max(F.when(F.col("measure") == name, F.col("fence"))).alias(name) for name in MEASURES]
+    return read.withColumn("fence", fence).groupBy(*keys).agg(F.when(F.max("total") >= least, F.struct(*each)).alias(level))
+
+
 def fences(measured: DataFrame) -> DataFrame:
     """Upper fence of every measure per language and source.
 
@@ -126,34 +156,12 @@ def fences(measured: DataFrame) -> DataFrame:
     pass. A group with fewer than ``MIN_GROUP`` documents takes its language's fences, and a
     language with fewer takes the corpus's.
     """
-    keys = ["lang", "source"]
-    sketches = stored(
-        measured.where(~base_failed())
-        .select(*keys, *[column.alias(name) for name, column in _ratios().items()])
-        .groupBy(*keys)
-        .agg(F.count("*").alias("n"), *[F.kll_sketch_agg_double(name).alias(name) for name in MEASURES]),
-        "quality-sketches",
-    )
-    merged = [F.kll_merge_agg_double(name).alias(name) for name in MEASURES]
-
-    def read(table: DataFrame, level: str) -> DataFrame:
-        quantile = lambda name, rank: F.kll_sketch_get_quantile_double(name, F.lit(rank))
-        spread = lambda name: F.greatest(quantile(name, 0.75) - quantile(name, 0.25), F.lit(MEASURES[name]))
-        fence = lambda name: quantile(name, 0.75) + FENCE_SPREADS * spread(name)
-        return table.select(
-            *[key for key in keys if key in table.columns],
-            F.when(F.col("n") >= (MIN_GROUP if level != "all" else 1), F.struct(*[fence(name).alias(name) for name in MEASURES])).alias(level),
-        )
-
-    own = read(sketches, "own")
-    language = read(sketches.groupBy("lang").agg(F.sum("n").alias("n"), *merged), "language")
-    everything = read(
-        sketches.groupBy(F.lit(1).alias("one")).agg(F.sum("n").alias("n"), *merged), "all"
-    )
-    same_language = own["lang"].eqNullSafe(language["lang"])
-    joined = own.join(language, same_language, "left").select(own["lang"], "source", "own", "language")
-    chosen = joined.withColumn("one", F.lit(1)).join(everything.withColumn("one", F.lit(1)), "one")
-    return chosen.select(*keys, F.coalesce("own", "language", "all").alias("fence"))
+    counts = stored(sketches(measured), "quality-sketches").withColumn("one", F.lit(1))
+    own = _read_fences(counts, ["one", "lang", "source"], "own", MIN_GROUP)
+    language = _read_fences(counts, ["lang"], "language", MIN_GROUP)
+    everything = _read_fences(counts, ["one"], "all", 1)
+    joined = own.join(language, own["lang"].eqNullSafe(language["lang"]), "left").select("one", own["lang"], "source", "own", "language")
+    return joined.join(everything, "one").select("lang", "source", F.coalesce("own", "language", "all").alias("fence"))
 
 
 def judge(documents: DataFrame) -> DataFrame:

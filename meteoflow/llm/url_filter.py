@@ -2,8 +2,9 @@
 
 A rule names a host and a path prefix and fits all subdomains. Pages that no rule fits take
 the decision of their aliases: addresses linked by a redirect or a canonical link are
-equivalent, and a blocked address blocks its whole component unless an allow rule names the
-page itself.
+equivalent, and a blocked address blocks its whole component, but for pages that a rule
+itself allows. Only addresses that a page has or links to count, not those that are made up to
+compare them.
 """
 
 from __future__ import annotations
@@ -56,11 +57,11 @@ def landing_address(address: Column) -> Column:
 
 
 def alias_links(pages: DataFrame) -> DataFrame:
-    """Redirect and canonical links of ``pages`` (url, html), as (left, right) addresses.
+    """Redirect and canonical links of ``pages`` (url, html), as (left, right, named) addresses.
 
-    Every address redirects to its landing address. Refresh redirects and canonical links
-    are read from the page; relative targets belong to the page's own host. Pages without a
-    url give no rows.
+    Every address redirects to its landing address, which ``named`` tells apart: no page has or
+    links to it as far as this row shows. Refresh redirects and canonical links are read from the
+    page; relative targets belong to the page's own host. Pages without a url give no rows.
     """
     targets = F.array(*[F.regexp_extract(F.coalesce("html", F.lit("")), pattern, 1) for pattern in (REFRESH, CANONICAL, CANONICAL_HREF_FIRST)])
     base = F.concat(F.lit("http://"), host_of(F.col("url")))
@@ -72,39 +73,38 @@ def alias_links(pages: DataFrame) -> DataFrame:
     )
     linked = F.transform(F.filter(targets, lambda target: target != ""), lambda target: address(absolute(target)))
     own = address(F.col("url"))
-    return (
-        pages.where("url is not null")
-        .select(own.alias("left"), F.explode(F.array_append(linked, landing_address(own))).alias("right"))
-        .where("left != right and left != '' and right != ''")
-    )
+    link = lambda left, right, named: F.struct(left.alias("left"), right.alias("right"), F.lit(named).alias("named"))
+    landing = F.transform(F.array_append(linked, own), lambda found: link(found, landing_address(found), False))
+    links = F.concat(F.transform(linked, lambda target: link(own, target, True)), landing)
+    return pages.where("url is not null").select(F.explode(links).alias("link")).select("link.*").where("left != right and left != '' and right != ''")
 
 
 def judge_pages(pages: DataFrame, links: DataFrame, rules: list[tuple[str, str, str]]) -> DataFrame:
     """Block or allow every page.
 
-    ``pages`` has page_id and url, ``links`` equivalent addresses (left, right). Returns
-    page_id, host, path, rule, verdict and component (NULL for a page without aliases). A
-    page that a rule fits takes the rule's verdict. Any other page is blocked when a rule
-    blocks some address of its component, and allowed otherwise. A NULL or malformed url has
-    an empty host and path, fits no rule and is allowed.
+    ``pages`` has page_id and url, ``links`` equivalent addresses (left, right) and whether the
+    right one is ``named`` by a page or link. Returns page_id, host, path, rule, verdict and
+    component (NULL for a page without aliases). A page that a rule fits takes the rule's
+    verdict. Any other page is blocked when rules block a named address of its component, even
+    if they allow another one, and allowed otherwise. A NULL or malformed url has an empty host and path, fits
+    no rule and is allowed. Repeated rows of a page are judged alike, one by one.
     """
     judged = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path")).withColumn(
         "match", matching_rule(F.col("host"), F.col("path"), rules)
     )
-    aliases = connected_components(links)
+    aliases = connected_components(links.select("left", "right"))
+    named = judged.select(F.concat("host", "path").alias("node")).union(links.select("left")).union(links.where("named").select("right")).distinct()
     host = F.substring_index("node", "/", 1)
     path = F.expr("substring(node, length(substring_index(node, '/', 1)) + 1)")
-    blocked = (
-        aliases.where(matching_rule(host, path, rules)["verdict"] == "block")
-        .select("component", F.lit(True).alias("blocked"))
-        .distinct()
-    )
-    decided = aliases.join(blocked, "component", "left")
+    ruled = named.select("node", matching_rule(host, path, rules)["verdict"].alias("ruled")).where("ruled is not null")
+    # "block" comes after "allow".
+    shared = aliases.join(ruled, "node").groupBy("component").agg(F.max("ruled").alias("shared"))
+    decided = aliases.join(shared, "component", "left")
     return judged.join(decided, F.concat("host", "path") == F.col("node"), "left").select(
         "page_id",
         "host",
         "path",
         F.col("match.rule").alias("rule"),
-        F.coalesce("match.verdict", F.when(F.col("blocked"), F.lit("block")), F.lit("allow")).alias("verdict"),
+        F.coalesce("match.verdict", "shared", F.lit("allow")).alias("verdict"),
         "component",
     )

@@ -1,4 +1,11 @@
+import random
+import time
+
+import numpy as np
+import pyarrow as pa
+
 from meteoflow.llm import decontamination
+from meteoflow.llm.word_hashes import word_hashes
 from tests.llm.rows import ODD, documents, sentence, text
 
 
@@ -25,3 +32,44 @@ def test_whole_items_count_when_replaced_words_split_them(spark):
     benchmark = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
     found = {(row.doc_id, row.item_id): row.n_words for row in decontamination.find_overlaps(frame, benchmark).collect()}
     assert found == {(0, 0): 16, (1, 1): 32}
+
+
+def test_short_items_equal_brute_force(spark):
+    """Items of 1 to 13 words, compared with every document at every shift."""
+    draw = random.Random(8)
+    vocabulary = sorted(set(text(1, 3).replace(".", "").split()))
+    items = [draw.choices(vocabulary, k=size) for size in [*range(1, 14)] * 3]
+    texts = []
+    for k in range(150):
+        words = draw.choices(vocabulary, k=draw.randint(0, 60))
+        item = list(draw.choice(items))
+        for _ in range(draw.randint(0, 3)):
+            item[draw.randrange(len(item))] = "replaced"
+        at = draw.randint(0, len(words))
+        texts.append(words[:at] + item + words[at:])
+
+    def most(document, item):
+        best, size = 0, len(item)
+        for shift in range(1 - size, len(document)):
+            equal = [0 <= shift + k < len(document) and document[shift + k] == word for k, word in enumerate(item)]
+            runs = (sum(equal[a:b]) for a in range(size) for b in range(a + 1, size + 1) if 5 * sum(equal[a:b]) >= 4 * (b - a))
+            best = max([best, *runs])
+        return best
+
+    least = [99 if len(item) < 3 else len(item) if len(item) < 8 else -(-4 * len(item) // 5) for item in items]
+    expected = {(d, i): same for d, document in enumerate(texts) for i, item in enumerate(items) if (same := most(document, item)) >= least[i]}
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+    frame = documents(spark, map(" ".join, texts))
+    found = decontamination.find_overlaps(frame, benchmark).collect()
+    assert len(expected) > 50 and {(row.doc_id, row.item_id): row.n_words for row in found} == expected
+    kept = {row.doc_id for row in decontamination.remove_contaminated(frame, benchmark).collect()}
+    assert kept == set(range(len(texts))) - {d for (d, _), same in expected.items() if same >= 5}
+
+
+def test_equal_words_take_little_time():
+    index = decontamination.build_index([(1, "la " * 60), (2, "la " * 9)])
+    words, starts = word_hashes(pa.array(["la " * 40_000, "la " * 59]), bare=True)
+    begin = time.process_time()
+    found = decontamination.overlaps(index, words, np.asarray(starts))
+    assert {row[:3] for row in found} == {(0, 0, 60), (0, 1, 9), (1, 0, 59), (1, 1, 9)}
+    assert time.process_time() - begin < 10

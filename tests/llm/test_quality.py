@@ -35,3 +35,16 @@ def test_keeps_columns_and_empty_tables(spark):
     kept = quality.keep_good(frame)
     assert kept.columns == frame.columns and [row.doc_id for row in kept.collect()] == [0]
     assert quality.judge(frame.limit(0)).count() == 0
+
+
+def test_fences_are_quantiles_and_don_t_depend_on_partitions(spark):
+    texts = [text(k, 3 + k % 5).replace(" ", " # ", k % 7) for k in range(400)]
+    measured = quality.measure(documents(spark, texts).union(documents(spark, texts[:1]))).cache()
+    found = [{tuple(row[:2]): row.fence for row in quality.fences(measured.repartition(parts)).collect()} for parts in (1, 7)]
+    assert found[0] == found[1] and len(found[0]) == 4
+    for (lang, source), fence in found[0].items():
+        own = measured.where(measured.lang.eqNullSafe(lang) & measured.source.eqNullSafe(source)).collect()
+        own = own if len(own) >= quality.MIN_GROUP else measured.where(measured.lang.eqNullSafe(lang)).collect()
+        values = sorted(row.word_chars / row.n_words for row in own)
+        low, high = (values[-(-k * len(values) // 4) - 1] for k in (1, 3))
+        assert abs(fence["mean_word_length"] / (high + 3 * max(high - low, 0.75)) - 1) < 0.08
