@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteoflow import sources
-from meteoflow.plans import batch, climate, compare, gaps, landing, maintained, monthly, pairs, regional
+from meteoflow.functions import read_measure
+from meteoflow.plans import batch, climate, compare, gaps, landing, maintained, monthly, network, pairs, regional
 from meteoflow.plans import current as current_plan
 from meteoflow.plans.observations import clean_observations
 
@@ -427,6 +428,39 @@ def monthly_anomalies_job(spark: SparkSession, root: str, years: Iterable[int] =
     return climate.monthly_anomalies(current_readings(spark, root), years)
 
 
+def _stored_anomalies(spark, root, years):
+    """Monthly anomalies written to the shared folder, for jobs that read them more than once."""
+    path = sources.fresh_dir(spark, "monthly_anomalies")
+    anomalies = monthly_anomalies_job(spark, root, years)
+    anomalies.write.parquet(path)
+    return spark.read.schema(anomalies.schema).parquet(path)
+
+
+def neighbour_check_job(spark: SparkSession, root: str, k: int = 5, years: Iterable[int] = DEFAULT_YEARS) -> DataFrame:
+    """Each station's monthly temperature anomaly beside that of its nearest stations."""
+    stations = sources.stations(spark, root, ("station_id", "latitude", "longitude"))
+    return network.neighbour_check(_stored_anomalies(spark, root, years), stations, k)
+
+
+def anomaly_map_job(spark: SparkSession, root: str, radius_km: float = 250.0, years: Iterable[int] = DEFAULT_YEARS) -> DataFrame:
+    """Monthly temperature anomalies on a grid of one-degree cells."""
+    stations = sources.stations(spark, root, ("station_id", "latitude", "longitude"))
+    return network.anomaly_map(monthly_anomalies_job(spark, root, years), stations, radius_km)
+
+
+def pair_breaks_job(spark: SparkSession, root: str) -> DataFrame:
+    """The day on which each registered pair's temperature difference shifted most."""
+    return climate.pair_breaks(current_readings(spark, root), _pairs(spark, root))
+
+
+def station_yearbook_job(spark: SparkSession, root: str, hot: float = 30.0, wet: float = 1.0) -> DataFrame:
+    """Yearly climate report of every registered station."""
+    precip = read_measure("precip")
+    lines = sources.readings(spark, root).withColumn("precip", F.when(climate.is_finite(precip) & (precip >= 0), precip))
+    lines = landing.typed_lines(lines, sources.uploads(spark, root, ("upload_id", "station_id")), ("precip",))
+    return climate.station_yearbook(current_plan.current_readings(lines, ("precip",)), hot, wet)
+
+
 def heat_waves_job(spark: SparkSession, root: str, threshold: float = 30.0, min_days: int = 3) -> DataFrame:
     """Every heat wave of every registered station."""
     return climate.heat_waves(current_readings(spark, root), threshold, min_days)

@@ -12,6 +12,8 @@ nothing and files may be merged in any grouping.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,13 +33,14 @@ SUMMARY_TABLE_COLUMNS = ("station_id", "month", "lines", *SUMMARY_COLUMNS)
 _PRECEDENCE = ("received_at", "upload_id", "temp", "humidity", "windspeed", "name")
 
 
-def current_readings(typed: DataFrame) -> DataFrame:
+def current_readings(typed: DataFrame, more: Sequence[str] = ()) -> DataFrame:
     """Reduce typed lines (or stored current rows plus new lines) to the winners.
 
-    Lines with NULL station or NULL date are not keyed and are left out.
+    Lines with NULL station or NULL date are not keyed and are left out. Columns named in
+    ``more`` are kept; of lines that are equal otherwise the greatest values win.
     """
     keyed = typed.where(F.col("station_id").isNotNull() & F.col("datetime").isNotNull())
-    best = keyed.groupBy("station_id", "datetime").agg(F.max(F.struct(*_PRECEDENCE)).alias("w"))
+    best = keyed.groupBy("station_id", "datetime").agg(F.max(F.struct(*_PRECEDENCE, *more)).alias("w"))
     return best.select(
         "station_id",
         "datetime",
@@ -47,6 +50,7 @@ def current_readings(typed: DataFrame) -> DataFrame:
         F.col("w.windspeed").alias("windspeed"),
         F.col("w.upload_id").alias("upload_id"),
         F.col("w.received_at").alias("received_at"),
+        *[F.col("w")[name].alias(name) for name in more],
     )
 
 

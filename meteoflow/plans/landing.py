@@ -11,6 +11,8 @@ line.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,11 +30,12 @@ TYPED_SCHEMA = (
 CHECK_ORDER = ("name", "datetime", *MEASURES)
 
 
-def typed_lines(readings: DataFrame, uploads: DataFrame) -> DataFrame:
+def typed_lines(readings: DataFrame, uploads: DataFrame, more: Sequence[str] = ()) -> DataFrame:
     """Every delivered line, typed, with the registered station of its file.
 
     ``station_id`` is NULL for unregistered senders and for files missing from
-    the manifest. One row per line, repeated lines included.
+    the manifest. One row per line, repeated lines included. ``more`` names further
+    columns of ``readings`` to keep as they are.
     """
     files = uploads.select("upload_id", "station_id")
     return readings.join(files, "upload_id", "left").select(
@@ -42,6 +45,7 @@ def typed_lines(readings: DataFrame, uploads: DataFrame) -> DataFrame:
         "datetime",
         *[read_measure(m).alias(m) for m in MEASURES],
         "received_at",
+        *more,
     )
 
 

@@ -32,6 +32,10 @@ ODD_NAMES = [
     "coast_inland_gap",
     "monthly_wind_vector",
     "identify_unregistered_files",
+    "neighbour_check",
+    "anomaly_map",
+    "pair_breaks",
+    "station_yearbook",
 ]
 
 
