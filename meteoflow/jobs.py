@@ -230,14 +230,13 @@ def validate_uploads_job(spark: SparkSession, root: str) -> DataFrame:
 def quarantine_readings_job(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Set failing lines aside with reasons; returns the quarantined lines as written.
 
-    The other lines are written unchanged to a folder of the same name ending in
-    ``-passed``.
+    All lines are checked and written in one pass, failing ones below ``passed=false`` and the
+    others, unchanged but for an empty ``reasons``, below ``passed=true``.
     """
     target = target or sources.fresh_dir(spark, "quarantine")
-    failing, passing = landing.split_quarantine(sources.readings(spark, root))
-    failing.write.mode("overwrite").parquet(target)
-    passing.write.mode("overwrite").parquet(f"{target}-passed")
-    return spark.read.parquet(target)
+    checked = landing.checked_lines(sources.readings(spark, root))
+    checked.write.mode("overwrite").partitionBy("passed").parquet(target)
+    return spark.read.schema(checked.schema).parquet(target).where("not passed").drop("passed")
 
 
 def drop_repeated_lines_job(spark: SparkSession, root: str) -> DataFrame:

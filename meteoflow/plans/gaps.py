@@ -67,7 +67,7 @@ def _date_extremes(lines: DataFrame, keys: Sequence[str], prefix: str) -> DataFr
     )
 
 
-def _largest_gap(l_seen: Column) -> Column:
+def largest_gap(l_seen: Column) -> Column:
     """Largest rounded |r - l| over the line pairs of one date, from extremes."""
     both = F.col("r_has") & F.col("l_has")
     nan = F.col("r_nan") | F.col("l_nan") | (F.col("r_pinf") & F.col("l_pinf")) | (F.col("r_ninf") & F.col("l_ninf"))
@@ -101,7 +101,7 @@ def gap_from_extremes(
         *keys,
         "datetime",
         F.when(seen, month_key("datetime")).alias("month"),
-        _largest_gap(F.col("l_seen")).alias("max_difference"),
+        largest_gap(F.col("l_seen")).alias("max_difference"),
     )
 
 
@@ -147,6 +147,7 @@ __all__ = [
     "gap_from_extremes",
     "gap_by_year",
     "gap_year_over_year",
+    "largest_gap",
     "monthly_max_gap",
     "series_lines",
 ]

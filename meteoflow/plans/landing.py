@@ -85,12 +85,9 @@ def failure_reasons(df: DataFrame) -> Column:
     return F.concat_ws(",", *[F.when(checks[c], F.lit(c)) for c in CHECK_ORDER])
 
 
-def split_quarantine(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(failing lines with their ``reasons``, passing lines unchanged)."""
-    tagged = readings.withColumn("reasons", failure_reasons(readings))
-    failing = tagged.where(F.col("reasons") != "")
-    passing = tagged.where(F.col("reasons") == "").drop("reasons")
-    return failing, passing
+def checked_lines(readings: DataFrame) -> DataFrame:
+    """Every line with ``reasons``, the checks it fails, and whether it ``passed`` them all."""
+    return readings.withColumn("reasons", failure_reasons(readings)).withColumn("passed", F.col("reasons") == "")
 
 
 def drop_repeated_lines(readings: DataFrame) -> DataFrame:

@@ -3,37 +3,41 @@
 Each ``start_*`` function takes a streaming DataFrame of delivered lines (see
 :func:`meteoflow.streaming.sources.landing_stream`), an output folder and a
 checkpoint folder, starts the query and returns it; ``read_*`` functions read
-the committed output back as a batch DataFrame. Progress lives in the
-checkpoint, so stopping a query and starting it again with the same folders
-continues where it stopped.
+the output back as a batch DataFrame. Progress lives in the checkpoint alone, so
+stopping a query and starting it again with the same folders continues where it
+stopped.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from meteoflow.functions import is_month_key, month_close_utc, month_key, read_measure
+from meteoflow.functions import MEASURES, is_month_key, month_close_utc, month_key, read_measure
 from meteoflow.plans import gaps as gap_plan
 from meteoflow.plans import incremental as inc
 from meteoflow.plans import maintained
 from meteoflow.plans.current import CURRENT_COLUMNS, CURRENT_SCHEMA
-from meteoflow.plans.landing import split_quarantine
+from meteoflow.plans.landing import checked_lines
 from meteoflow.plans.monthly import SUMMARY_COLUMNS
 from meteoflow.plans.observations import clean_observations
 from meteoflow.sources.csv_io import CSV_OPTIONS
 from meteoflow.streaming import sources as ss
 
 OBSERVATIONS_SCHEMA = "name string, datetime string, temp double, humidity double, windspeed double"
-QUARANTINE_SCHEMA = ss.READINGS_SCHEMA + ", reasons string"
+CHECKED_SCHEMA = ss.READINGS_SCHEMA + ", reasons string, passed boolean"
 SUMMARY_SCHEMA = (
     "name string, month string, avg_temp double, avg_humidity double, wind_avg double, "
     "wind_sqrt_avg double, temp_min double, temp_max double"
 )
-GAP_SCHEMA = "month string, max_difference double"
+DATE_GAP_SCHEMA = "datetime string, month string, max_difference double"
 
 
 def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
@@ -68,33 +72,27 @@ def read_clean_observations(spark: SparkSession, out: str) -> DataFrame:
 
 
 def start_quarantine(lines: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Split arriving lines into quarantined (with reasons) and passed lines.
+    """Split arriving lines into failing ones, with reasons, and passing ones, each exactly once.
 
-    Each micro-batch writes ``quarantine`` and ``passed`` rows under its own
-    epoch folders and then commits, so replays overwrite rather than repeat.
+    Both go to one file sink, in folders of their own.
     """
-
-    def each(batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        tagged = batch.persist()
-        failing, passing = split_quarantine(tagged)
-        failing.write.mode("overwrite").parquet(ss.epoch_dir(os.path.join(out, "quarantine"), epoch_id))
-        passing.write.mode("overwrite").parquet(ss.epoch_dir(os.path.join(out, "passed"), epoch_id))
-        ss.commit_epoch(spark, os.path.join(out, "quarantine"), epoch_id)
-        ss.commit_epoch(spark, os.path.join(out, "passed"), epoch_id)
-        tagged.unpersist()
-
-    return _start(lines.writeStream.foreachBatch(each), checkpoint, available_now)
+    writer = checked_lines(lines).writeStream.format("parquet").partitionBy("passed").option("path", out)
+    return _start(writer.outputMode("append"), checkpoint, available_now)
 
 
 def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
     """Quarantined lines with their reasons."""
-    return ss.read_epochs(spark, os.path.join(out, "quarantine"), QUARANTINE_SCHEMA).drop("epoch")
+    return spark.read.schema(CHECKED_SCHEMA).parquet(out).where("not passed").drop("passed")
 
 
 def read_passed(spark: SparkSession, out: str) -> DataFrame:
     """Lines that passed every check."""
-    return ss.read_epochs(spark, os.path.join(out, "passed"), ss.READINGS_SCHEMA).drop("epoch")
+    return spark.read.schema(CHECKED_SCHEMA).parquet(out).where("passed").drop("reasons", "passed")
+
+
+def passed_stream(spark: SparkSession, out: str) -> DataFrame:
+    """The passing lines as a stream for the next query, each line once."""
+    return spark.readStream.schema(CHECKED_SCHEMA).parquet(out).where("passed").drop("reasons", "passed")
 
 
 # --- monthly summary, no line dropped -------------------------------------------------------
@@ -115,128 +113,98 @@ def start_monthly_summary(lines: DataFrame, out: str, checkpoint: str, available
 
     A streaming aggregate keyed by (name, month) with no watermark, so no line
     is dropped however late its date is. Its state is one small row per group.
-    Each trigger emits the groups it changed (update mode); they replace their
-    old rows in the previous version of the summary table and the result is
-    written as the trigger's own version, so readers only ever read the latest
-    version and a replayed trigger rebuilds the same version from the same
-    predecessor.
+    Each trigger writes only the groups it changed.
     """
     obs = clean_observations(lines)
     agg = obs.groupBy("name", month_key("datetime").alias("month")).agg(*_summary_aggregates())
-    agg = agg.withColumn("wind_sqrt_avg", F.sqrt("wind_avg"))
-
-    def each(batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        before = [e for e in ss.committed_epochs(spark, out) if e < ss.epoch_label(epoch_id)]
-        previous = ss.read_epochs(spark, out, SUMMARY_SCHEMA, before[-1:]).drop("epoch")
-        changed = batch.select("name", "month", *SUMMARY_COLUMNS)
-        # NULL names are a series of their own, so the match is NULL-safe.
-        same = previous["name"].eqNullSafe(changed["name"]) & previous["month"].eqNullSafe(changed["month"])
-        kept = previous.join(changed.select("name", "month"), same, "left_anti")
-        kept.unionByName(changed).write.mode("overwrite").parquet(ss.epoch_dir(out, epoch_id))
-        ss.commit_epoch(spark, out, epoch_id)
-
-    return _start(agg.writeStream.outputMode("update").foreachBatch(each), checkpoint, available_now)
+    changes = agg.withColumn("wind_sqrt_avg", F.sqrt("wind_avg")).select("name", "month", *SUMMARY_COLUMNS)
+    writer = changes.writeStream.outputMode("update").foreachBatch(ss.write_changes(out))
+    return _start(writer, checkpoint, available_now)
 
 
 def read_monthly_summary(spark: SparkSession, out: str) -> DataFrame:
-    """Current monthly statistics: the latest committed version of the table."""
-    return ss.latest_epoch(spark, out, SUMMARY_SCHEMA)
+    """Current monthly statistics."""
+    return ss.read_newest(spark, out, SUMMARY_SCHEMA, ("name", "month"))
 
 
 # --- monthly summary closing each month after a fixed lateness ---------------------------------
 
 
+# State of a measure within an open month: what its mean and extremes need.
+STATE_FIELDS = {"sum": "double", "n": "long", "low": "double", "high": "double"}
+STATE_SCHEMA = ", ".join(f"{measure}_{field} {kind}" for measure in MEASURES for field, kind in STATE_FIELDS.items())
+CLOSED_SCHEMA = "name string, month string, avg_temp string, avg_humidity string, wind_avg string, temp_min string, temp_max string"
+
+
+def _add_values(known: tuple, values: np.ndarray) -> tuple:
+    """State of a measure after more values. NaN counts as the greatest value."""
+    if not len(values):
+        return known
+    total, n, low, high = known
+    lows, highs = ([] if edge is None else [edge] for edge in (low, high))
+    return float(total + values.sum()), n + len(values), float(np.fmin.reduce([*lows, *values])), float(np.max([*highs, *values]))
+
+
+def _close_month(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Collect a month's values of one series and give its statistics when the month's timer ends.
+
+    Numbers come and go as text, because pandas can't tell NaN from a missing value.
+    """
+    size = len(STATE_FIELDS)
+    if state.hasTimedOut:
+        stats = [state.get[k : k + size] for k in range(0, size * len(MEASURES), size)]
+        state.remove()
+        means = [total / n if n else None for total, n, _, _ in stats]
+        written = [None if value is None else repr(value) for value in (*means, *stats[0][2:])]
+        yield pd.DataFrame([[*key, *written]], columns=CLOSED_SCHEMA.replace(" string", "").split(", "))
+        return
+    known = tuple(state.get) if state.exists else (0.0, 0, None, None) * len(MEASURES)
+    stats = [known[k : k + size] for k in range(0, len(known), size)]
+    for frame in frames:
+        stats = [_add_values(now, frame[measure].dropna().astype(float).to_numpy()) for now, measure in zip(stats, MEASURES)]
+        closes = int(frame["closes"].iloc[0])
+    state.update(tuple(value for now in stats for value in now))
+    state.setTimeoutTimestamp(closes)
+
+
 def start_monthly_summary_bounded(
-    lines: DataFrame, out: str, checkpoint: str, lateness_days: int = 35, available_now: bool = True
+    lines: DataFrame, out: str, checkpoint: str, lateness_days: int = 35, disorder: str = "1 hour", available_now: bool = True
 ) -> StreamingQuery:
     """Monthly statistics per series, each month closed a fixed time after it ends.
 
     A line counts only if its month key is well formed and it arrived before
     the first instant of the following month plus ``lateness_days``; the rule
     depends on the line alone, so replays and restarts count the same lines.
-    Each micro-batch stores per-(name, month) partial sums of its counting
-    lines, partitioned by month. The arrival clock is the latest
-    ``received_at`` seen; once it passes a month's closing instant (the same
-    for every series), that month's partials are combined into final rows and
-    emitted once, and the month's partials are never read again. Work per
-    trigger therefore follows the months still open, not the whole history.
-    :func:`close_all_months` emits what is still open when the input ends.
+    Every open month of a series is a small state with a timer. The timer runs on the arrival
+    times of all lines, which may be out of order by up to ``disorder``; when it ends, the
+    month's row is written once and its state goes.
+    :func:`end_input` closes what is still open when no more lines will come.
     """
-    obs = lines.select(
-        "name",
-        month_key("datetime").alias("month"),
-        *[read_measure(m).alias(m) for m in ("temp", "humidity", "windspeed")],
-        "received_at",
-    ).where(is_month_key("month"))
-    stamped = obs.withColumn("close_at", month_close_utc("month", lateness_days))
-
-    def each(batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        batch = batch.persist()
-        # The arrival clock advances with every arriving line, counting or not.
-        spark.createDataFrame([(batch.agg(F.max("received_at")).first()[0],)], "seen_until timestamp").write.mode(
-            "overwrite"
-        ).parquet(ss.epoch_dir(os.path.join(out, "clock"), epoch_id))
-        counting = batch.where(F.col("received_at") < F.col("close_at"))
-        partials = counting.groupBy("name", "month").agg(
-            F.first("close_at").alias("close_at"),
-            *[x for m in ("temp", "humidity", "windspeed") for x in (F.sum(m).alias(f"{m}_sum"), F.count(m).alias(f"{m}_n"))],
-            F.min("temp").alias("temp_min"),
-            F.max("temp").alias("temp_max"),
-        )
-        # Partitioned by month, so later triggers read only the months still open.
-        partials.write.mode("overwrite").partitionBy("month").parquet(ss.epoch_dir(os.path.join(out, "partials"), epoch_id))
-        ss.commit_epoch(spark, os.path.join(out, "partials"), epoch_id)
-        batch.unpersist()
-        _emit_closed(spark, out, epoch_id)
-
-    return _start(stamped.writeStream.foreachBatch(each), checkpoint, available_now)
-
-
-PARTIAL_SCHEMA = (
-    "name string, month string, close_at timestamp, temp_sum double, temp_n bigint, "
-    "humidity_sum double, humidity_n bigint, windspeed_sum double, windspeed_n bigint, temp_min double, temp_max double"
-)
-
-
-def _final_rows(partials: DataFrame) -> DataFrame:
-    g = partials.groupBy("name", "month").agg(
-        *[F.try_divide(F.sum(f"{m}_sum"), F.sum(f"{m}_n").cast("double")).alias(a) for m, a in
-          (("temp", "avg_temp"), ("humidity", "avg_humidity"), ("windspeed", "wind_avg"))],
-        F.min("temp_min").alias("temp_min"),
-        F.max("temp_max").alias("temp_max"),
+    closes = month_close_utc("month", lateness_days)
+    counting = (
+        lines.select("name", month_key("datetime").alias("month"), *[read_measure(m).cast("string").alias(m) for m in MEASURES], "received_at")
+        .withWatermark("received_at", disorder)
+        .where(is_month_key("month") & (F.col("received_at") < closes))
+        .withColumn("closes", F.unix_millis(closes))
     )
-    return g.withColumn("wind_sqrt_avg", F.sqrt("wind_avg")).select("name", "month", *SUMMARY_COLUMNS)
-
-
-def _emit_closed(spark: SparkSession, out: str, epoch_id: int, close_everything: bool = False) -> None:
-    part_dir = os.path.join(out, "partials")
-    done = [e for e in ss.committed_epochs(spark, part_dir) if e <= ss.epoch_label(epoch_id)]
-    emitted_dir = os.path.join(out, "closed")
-    earlier = [e for e in ss.committed_epochs(spark, emitted_dir) if e < ss.epoch_label(epoch_id)]
-    # Months closed so far: a set bounded by the calendar.
-    closed = [r[0] for r in ss.read_epochs(spark, emitted_dir, SUMMARY_SCHEMA, earlier).select("month").distinct().collect()]
-    partials = ss.read_epochs(spark, part_dir, PARTIAL_SCHEMA, done)
-    if closed:
-        partials = partials.where(~F.col("month").isin(closed))
-    clock_rows = ss.read_epochs(spark, os.path.join(out, "clock"), "seen_until timestamp", done)
-    clock = clock_rows.agg(F.max("seen_until")).first()[0]
-    ready = partials if close_everything or clock is None else partials.where(F.col("close_at") <= F.lit(clock))
-    _final_rows(ready).write.mode("overwrite").parquet(ss.epoch_dir(emitted_dir, epoch_id))
-    ss.commit_epoch(spark, emitted_dir, epoch_id)
+    closed = counting.groupBy("name", "month").applyInPandasWithState(
+        _close_month, CLOSED_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
+    )
+    numbers = {name: F.col(name).cast("double") for name in closed.columns[2:]}
+    rows = closed.withColumns(numbers).withColumn("wind_sqrt_avg", F.sqrt("wind_avg")).select("name", "month", *SUMMARY_COLUMNS)
+    return _start(rows.writeStream.format("parquet").option("path", out).outputMode("append"), checkpoint, available_now)
 
 
-def close_all_months(spark: SparkSession, out: str) -> None:
-    """End of input: emit every month still open."""
-    epochs = ss.committed_epochs(spark, os.path.join(out, "partials"))
-    last = int(epochs[-1]) if epochs else 0
-    _emit_closed(spark, out, last + 1, close_everything=True)
+def end_input(spark: SparkSession, landing: str) -> None:
+    """Deliver a last line that counts nowhere but ends all timers. No later line counts after it."""
+    last = {"datetime": F.lit("0001-01-01"), "received_at": F.lit("9999-01-01").cast("timestamp")}
+    columns = [last.get(field.split()[0], F.lit(None)).cast(field.split()[1]).alias(field.split()[0]) for field in ss.READINGS_SCHEMA.split(", ")]
+    spark.range(1).select(*columns).write.parquet(os.path.join(landing, "end-of-input"))
 
 
 def read_monthly_summary_bounded(spark: SparkSession, out: str) -> DataFrame:
-    """Months emitted so far."""
-    return ss.read_epochs(spark, os.path.join(out, "closed"), SUMMARY_SCHEMA).drop("epoch")
+    """Months closed so far."""
+    return spark.read.schema(SUMMARY_SCHEMA).parquet(out)
 
 
 # --- two-series monthly maximum gap ----------------------------------------------------------
@@ -249,7 +217,7 @@ def start_monthly_max_gap(
 
     A streaming aggregate keeps, per date text, each side's temperature
     extremes and flags (one small state row per date of the two series). Each
-    trigger rewrites the monthly result from that state, so a right date first
+    trigger writes the gaps of the dates it changed, so a right date first
     seen without a left line moves out of the NULL month as soon as its left
     line arrives.
     """
@@ -272,22 +240,17 @@ def start_monthly_max_gap(
         ]
     per_date = typed.groupBy("datetime").agg(*parts)
 
-    def each(batch: DataFrame, epoch_id: int) -> None:
-        right = batch.where(F.col("r_lines"))
-        left = batch.where(F.col("l_lines") & F.col("datetime").isNotNull())
-        r = right.select("datetime", *[c for c in batch.columns if c.startswith("r_") and c != "r_lines"])
-        l_ = left.select("datetime", *[c for c in batch.columns if c.startswith("l_") and c != "l_lines"])
-        per = gap_plan.gap_from_extremes(r, l_)
-        monthly = per.groupBy("month").agg(F.max("max_difference").alias("max_difference"))
-        monthly.write.mode("overwrite").parquet(ss.epoch_dir(out, epoch_id))
-        ss.commit_epoch(batch.sparkSession, out, epoch_id)
-
-    return _start(per_date.writeStream.outputMode("complete").foreachBatch(each), checkpoint, available_now)
+    matched = F.col("l_lines") & F.col("datetime").isNotNull()
+    changes = per_date.where("r_lines").select(
+        "datetime", F.when(matched, month_key("datetime")).alias("month"), gap_plan.largest_gap(matched).alias("max_difference")
+    )
+    return _start(changes.writeStream.outputMode("update").foreachBatch(ss.write_changes(out)), checkpoint, available_now)
 
 
 def read_monthly_max_gap(spark: SparkSession, out: str) -> DataFrame:
-    """Monthly maximum gap as of the latest committed trigger."""
-    return ss.latest_epoch(spark, out, GAP_SCHEMA)
+    """Monthly maximum gap over all lines seen so far."""
+    dates = ss.read_newest(spark, out, DATE_GAP_SCHEMA, ("datetime",))
+    return dates.groupBy("month").agg(F.max("max_difference").alias("max_difference"))
 
 
 # --- current readings ----------------------------------------------------------------------
@@ -307,7 +270,8 @@ def start_upsert_current(
 
     def each(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        label = ss.epoch_label(epoch_id)
+        # Zero-padded, so that text order is batch order.
+        label = f"{epoch_id:012d}"
         if label in inc.committed_batches(spark, table):
             return
         parts = upsert(batch, label)

@@ -1,22 +1,22 @@
-"""Streaming sources and the epoch-keyed output layout shared by the stream jobs.
+"""The stream of arriving lines, and results that later micro-batches change.
 
 Lines arrive as Parquet files dropped into a landing folder; Spark's file
 source lists new files per trigger and records which it has read in the
 query's checkpoint, so a restarted query resumes after the last committed
 micro-batch.
 
-Stream jobs whose output is not a plain file sink write from ``foreachBatch``
-into ``<out>/epoch=<id>`` folders and then write a commit record. A replayed
-micro-batch has the same id and the same input, so it overwrites its own
-folder with the same rows: nothing is lost or doubled across restarts.
+Where a later trigger can change a row, each micro-batch writes only its changed rows, and
+readers take the newest row of every key.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql import functions as F
 
 READINGS_SCHEMA = (
     "name string, datetime string, temp string, humidity string, windspeed string, precip string, "
@@ -32,48 +32,26 @@ def landing_stream(spark: SparkSession, landing: str, max_files_per_trigger: int
     return reader.parquet(landing)
 
 
-def epoch_label(epoch_id: int) -> str:
-    """Zero-padded micro-batch id, so text order is batch order."""
-    return f"{int(epoch_id):012d}"
+def write_changes(out: str) -> Callable[[DataFrame, int], None]:
+    """Writer for ``foreachBatch`` that puts each micro-batch's changed rows into a folder of its own.
 
+    A replayed micro-batch has the same number and the same rows, so it replaces its own folder.
+    """
 
-def epoch_dir(out: str, epoch_id: int) -> str:
-    return os.path.join(out, "data", f"epoch={epoch_label(epoch_id)}")
+    def write(batch: DataFrame, number: int) -> None:
+        batch.write.mode("overwrite").parquet(os.path.join(out, f"batch={number}"))
 
+    return write
 
-def commit_epoch(spark: SparkSession, out: str, epoch_id: int) -> None:
-    """Record that micro-batch ``epoch_id`` wrote all of its output."""
-    (
-        spark.createDataFrame([(epoch_label(epoch_id),)], "epoch string")
-        .coalesce(1)
-        .write.mode("overwrite")
-        .json(os.path.join(out, "_commits", f"epoch={epoch_label(epoch_id)}"))
-    )
 
-
-def committed_epochs(spark: SparkSession, out: str) -> list[str]:
-    """Labels of committed micro-batches, in order (one small record each)."""
+def read_newest(spark: SparkSession, out: str, schema: str, keys: Sequence[str]) -> DataFrame:
+    """The newest row of every key among the changes of all micro-batches; none before the first."""
     try:
-        rows = spark.read.schema("epoch string").json(os.path.join(out, "_commits")).collect()
-    except AnalysisException:
-        return []
-    return sorted({r["epoch"] for r in rows})
-
-
-def read_epochs(spark: SparkSession, out: str, schema: str, epochs=None) -> DataFrame:
-    """Rows written by committed micro-batches (all, or only ``epochs``)."""
-    epochs = committed_epochs(spark, out) if epochs is None else list(epochs)
-    if not epochs:
+        changes = spark.read.schema(f"{schema}, batch long").parquet(out)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
-    paths = [os.path.join(out, "data", f"epoch={e}") for e in epochs]
-    return (
-        spark.read.schema(schema + ", epoch string")
-        .option("basePath", os.path.join(out, "data"))
-        .parquet(*paths)
-    )
-
-
-def latest_epoch(spark: SparkSession, out: str, schema: str) -> DataFrame:
-    """Rows of the latest committed micro-batch (for outputs rewritten whole)."""
-    epochs = committed_epochs(spark, out)
-    return read_epochs(spark, out, schema, epochs[-1:]).drop("epoch")
+    values = [name for name in changes.columns if name not in (*keys, "batch")]
+    newest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("row"))
+    return newest.select(*keys, *[F.col("row")[name].alias(name) for name in values])

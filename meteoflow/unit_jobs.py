@@ -2,9 +2,8 @@
 
 These jobs run a single operator or function of the library on the typed
 observations of every delivered line (or on results derived from them), so
-each block can be checked and timed on its own at full scale. ``left`` and
-``right`` are the lines of the first registered pair's two stations, matched
-by their registered names; ``gaps`` are the monthly maximum gaps of all registered pairs.
+each block can be checked and timed on its own at full scale. ``gaps`` are the monthly
+maximum gaps of all registered pairs.
 """
 
 from __future__ import annotations
@@ -25,12 +24,6 @@ def _obs(spark, root):
     return jobs.observations(spark, root)
 
 
-def _sides(spark, root):
-    left_name, right_name = jobs.default_pair(spark, root)
-    obs = _obs(spark, root)
-    return obs.where(F.col("name") == left_name), obs.where(F.col("name") == right_name)
-
-
 def _gaps(spark, root):
     return pairs.pair_monthly_max_gap(jobs.typed(spark, root), sources.station_pairs(spark, root))
 
@@ -97,22 +90,23 @@ def filter_years_job(spark: SparkSession, root: str, years: Iterable[int] = DEFA
 
 
 def join_on_date_job(spark: SparkSession, root: str) -> DataFrame:
-    """Right outer join of the two series on their date text."""
-    left, right = _sides(spark, root)
-    lsel = operators.select_columns(left, {"datetime": "left_datetime", "temp": "left_temp"})
-    rsel = operators.select_columns(right, {"datetime": "right_datetime", "temp": "right_temp"})
-    return operators.join_on_date(lsel, rsel).select("left_datetime", "left_temp", "right_datetime", "right_temp")
+    """Right outer join of both stations' lines on their date text, for every registered pair."""
+    lines = jobs.typed(spark, root)
+    stations = sources.station_pairs(spark, root, ("pair_id", "left_station_id", "right_station_id"))
+    left = operators.select_columns(lines, {"station_id": "left_station_id", "datetime": "left_datetime", "temp": "left_temp"})
+    right = operators.select_columns(lines, {"station_id": "right_station_id", "datetime": "right_datetime", "temp": "right_temp"})
+    joined = operators.join_on_date(left, right.join(stations, "right_station_id"), by=("left_station_id",))
+    return joined.select("pair_id", "left_datetime", "left_temp", "right_datetime", "right_temp")
 
 
 def align_series_job(spark: SparkSession, root: str) -> DataFrame:
-    """Monthly mean temperatures of the two series on one month axis (full join)."""
-    left, right = _sides(spark, root)
+    """Monthly mean temperatures of both stations on one month axis (full join), for every registered pair."""
+    means = pairs.pair_monthly(jobs.typed(spark, root), sources.station_pairs(spark, root)).where("month is not null")
 
-    def means(side, prefix):
-        avg = monthly.monthly_stats(side, by=()).select("month", F.col("avg_temp").alias(f"{prefix}_avg_temp"))
-        return avg.where(F.col("month").isNotNull())
+    def side(key, prefix):
+        return means.where(F.col("side") == key).select("pair_id", "month", F.col("avg_temp").alias(f"{prefix}_avg_temp"))
 
-    return operators.align_series(means(left, "left"), means(right, "right"))
+    return operators.align_series(side(pairs.LEFT, "left"), side(pairs.RIGHT, "right"), on=("pair_id", "month"))
 
 
 # --- aggregates -------------------------------------------------------------------------
@@ -219,9 +213,9 @@ def sqrt_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def abs_difference_job(spark: SparkSession, root: str) -> DataFrame:
-    """Absolute same-date temperature difference of the joined series."""
+    """Absolute same-date temperature difference of both stations of every registered pair."""
     joined = join_on_date_job(spark, root)
-    return joined.select("right_datetime", fn.abs_difference("right_temp", "left_temp").alias("abs_difference"))
+    return joined.select("pair_id", "right_datetime", fn.abs_difference("right_temp", "left_temp").alias("abs_difference"))
 
 
 def round_half_up_job(spark: SparkSession, root: str) -> DataFrame:

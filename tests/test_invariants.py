@@ -76,8 +76,10 @@ def test_line_counts_add_up(spark, odd):
     total = readings.count()
     counts = monthly.monthly_counts(jobs.observations(spark, odd))
     assert counts.agg(F.sum("lines")).first()[0] == total
-    failing, passing = landing.split_quarantine(readings)
-    assert failing.count() + passing.count() == total
+    target = sources.fresh_dir(spark, "quarantine")
+    failing = jobs.quarantine_readings_job(spark, odd, target)
+    passing = spark.read.parquet(target).where("passed = 'true'").select(*readings.columns)
+    assert_frames_equal(failing.drop("reasons").union(passing), readings)
     unreg = landing.unregistered_names(readings, sources.stations(spark, odd)).agg(F.sum("lines")).first()[0] or 0
     registered = readings.join(sources.stations(spark, odd, ("name",)).distinct(), "name", "left_semi").count()
     assert unreg + registered + readings.where(F.col("name").isNull()).count() == total

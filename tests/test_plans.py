@@ -28,7 +28,7 @@ PLANS = {
     "monthly_summary_current": jobs.monthly_summary_current_job,
     "station_coverage": jobs.station_coverage_job,
     "unregistered_names": jobs.unregistered_names_job,
-    "quarantine": lambda s, r: landing.split_quarantine(sources.readings(s, r))[0],
+    "quarantine": lambda s, r: landing.checked_lines(sources.readings(s, r)),
     "regional": lambda s, r: regional.regional_monthly_averages(
         sources.readings(s, r), sources.uploads(s, r), sources.stations(s, r)
     ),

@@ -32,8 +32,8 @@ def test_bounded_lateness_closes_months_once(spark, workdir):
     assert got == {"2020-01": 15.0}
     # A later drop of a closed month changes nothing; the end of input closes March.
     _drop(spark, landing, 3, [("A", "2020-01-08", "50.0", "2020-02-02 00:00:00")])
+    stream.end_input(spark, landing)
     stream.start_monthly_summary_bounded(landing_stream(spark, landing, 1), out, ckpt).awaitTermination()
-    stream.close_all_months(spark, out)
     got = {r["month"]: r["avg_temp"] for r in stream.read_monthly_summary_bounded(spark, out).collect()}
     assert got == {"2020-01": 15.0, "2020-03": 5.0}
 
@@ -47,3 +47,22 @@ def test_quarantine_restart_keeps_every_line_once(spark, workdir):
     bad = sorted((r["name"] or "", r["reasons"]) for r in stream.read_quarantine(spark, out).collect())
     assert bad == [("", "name"), ("A", "temp"), ("B", "datetime")]
     assert [r["datetime"] for r in stream.read_passed(spark, out).collect()] == ["2020-01-07"]
+
+
+def test_passing_lines_feed_another_stream_once(spark, workdir):
+    landing, out, ckpt, copy, copy_ckpt = (os.path.join(workdir, x) for x in ("landing", "out", "ckpt", "copy", "copy_ckpt"))
+    for day in (5, 6):
+        _drop(spark, landing, day, [("A", f"2020-01-0{day}", "1.0", "2020-02-01 00:00:00"), ("A", "2020-01-05", "n/a", "2020-02-01 00:00:00")])
+        stream.start_quarantine(landing_stream(spark, landing, 1), out, ckpt).awaitTermination()
+        following = stream.passed_stream(spark, out).writeStream.option("checkpointLocation", copy_ckpt).trigger(availableNow=True)
+        following.start(path=copy, format="parquet").awaitTermination()
+    assert sorted(row.datetime for row in spark.read.parquet(copy).collect()) == ["2020-01-05", "2020-01-06"]
+
+
+def test_nan_and_missing_values_stay_apart_in_closed_months(spark, workdir):
+    landing, out, ckpt = (os.path.join(workdir, x) for x in ("landing", "out", "ckpt"))
+    _drop(spark, landing, 0, [(None, "2020-01-05", "NaN", "2020-02-01 00:00:00"), (None, "2020-01-06", "2.0", "2020-02-01 00:00:00"), ("B", "2020-01-06", "--", "2020-02-01 00:00:00")])
+    stream.end_input(spark, landing)
+    stream.start_monthly_summary_bounded(landing_stream(spark, landing, 1), out, ckpt).awaitTermination()
+    rows = {row.name: (str(row.avg_temp), row.temp_min, str(row.temp_max), row.wind_sqrt_avg) for row in stream.read_monthly_summary_bounded(spark, out).collect()}
+    assert rows == {None: ("nan", 2.0, "nan", 1.0), "B": ("None", None, "None", 1.0)}
