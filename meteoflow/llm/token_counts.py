@@ -1,9 +1,9 @@
 """Token counts of whole texts under a sentencepiece BPE model.
 
 A text falls into pre-tokens that no piece of the vocabulary spans, so its token count is
-the sum of theirs. The lengths of the corpus's most frequent pre-tokens are broadcast in one
-small table; each worker encodes the others once and caches them. Only short summaries of
-frequent pre-tokens leave a task, never the pre-tokens themselves.
+the sum of theirs. The lengths of frequent pre-tokens are broadcast in one small table; each
+worker encodes the others once and caches them. The table comes from a small sample of texts
+and only saves time: counts are exact whatever it holds. Nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -22,8 +22,11 @@ from meteoflow.llm.arrow import map_texts
 # A line feed, or spaces with what follows them up to the next space or line feed.
 PRE_TOKEN = re.compile("\n| *[^ \n]+| +")
 SPACE_MARK = "▁"
+# Frequent pre-tokens in the broadcast table.
 FREQUENT = 20_000
-PER_TASK = 5_000
+# They are learnt from about this many texts, none of them longer than this.
+SAMPLE_TEXTS = 4_000
+SAMPLE_TEXT_BYTES = 10_000
 # Pre-tokens a worker holds before it forgets the rarer ones.
 CACHED = 400_000
 
@@ -57,23 +60,11 @@ class Lengths(dict):
 
 
 def frequent_pre_tokens(documents: DataFrame) -> list[str]:
-    """The most frequent pre-tokens of all texts, at most ``FREQUENT``.
-
-    Each task counts its own texts and reports its ``PER_TASK`` most frequent pre-tokens.
-    """
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: Counter = Counter()
-        for batch in batches:
-            for text in batch.column("text").to_pylist():
-                seen.update(pre_tokens(text or ""))
-            if len(seen) > CACHED:
-                seen = Counter(dict(seen.most_common(CACHED // 4)))
-        top = seen.most_common(PER_TASK)
-        yield pa.RecordBatch.from_pydict({"token": pa.array([t for t, _ in top], pa.string()), "n": pa.array([n for _, n in top], pa.int64())})
-
-    top = map_texts(documents.select("text"), count, "token string, n long").groupBy("token").agg(F.sum("n").alias("n"))
-    return [row.token for row in top.orderBy(F.desc("n"), "token").limit(FREQUENT).collect()]
+    """The most frequent pre-tokens of a sample of texts chosen by a hash of their ids, at most ``FREQUENT``."""
+    share = max(1, documents.count() // SAMPLE_TEXTS)
+    sample = documents.where((F.pmod(F.xxhash64("doc_id"), F.lit(share)) == 0) & (F.octet_length("text") <= SAMPLE_TEXT_BYTES))
+    seen = Counter(token for row in sample.select("text").take(2 * SAMPLE_TEXTS) for token in pre_tokens(row.text))
+    return [token for token, _ in seen.most_common(FREQUENT)]
 
 
 def count_tokens(documents: DataFrame, model: str) -> DataFrame:
@@ -81,7 +72,7 @@ def count_tokens(documents: DataFrame, model: str) -> DataFrame:
 
     ``model`` is the path of a sentencepiece BPE model, readable on every worker. Counts
     equal the library's for the whole text without begin, end or added tokens. A NULL text
-    counts as empty.
+    counts as empty. Repeated rows are counted one by one.
     """
     encoder = Lengths(model, {})
     table = documents.sparkSession.sparkContext.broadcast({token: encoder[token] for token in frequent_pre_tokens(documents)})

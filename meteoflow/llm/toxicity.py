@@ -16,18 +16,19 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meteoflow.llm import gru
 from meteoflow.llm.arrow import map_texts
 from meteoflow.llm.word_hashes import PUNCTUATION
 
-WINDOW, STEP = 32, 24
+WINDOW, STEP = 32, 8
 HIDDEN = 8
 ROUNDS = 60
-# Labelled texts the network learns from, at most, of each label.
+# Labelled texts the network learns from, at most, of each label, and their bytes together.
 TRAINING_TEXTS = 2_500
+TRAINING_BYTES = 50_000_000
 # Character sequences of these byte lengths, with marks for the word's start and end.
 GRAMS = (4, 6)
 SLOT_BITS = 18
@@ -156,10 +157,17 @@ def train(texts: list[str], labels: np.ndarray) -> Model:
 
 
 def training_texts(documents: DataFrame, labels: DataFrame) -> tuple[list[str], np.ndarray]:
-    """Texts and labels of up to ``TRAINING_TEXTS`` documents per label, chosen by a hash of their ids."""
+    """Texts and labels of up to ``TRAINING_TEXTS`` documents per label, chosen by a hash of their ids.
+
+    Texts that would take a label beyond ``TRAINING_BYTES`` are left out.
+    """
     known = labels.where("toxic in (0, 1)").select(F.col("doc_id").alias("labelled_id"), F.col("toxic").cast("int").alias("label"))
     ranked = [known.where(F.col("label") == label).orderBy(F.xxhash64("labelled_id"), "labelled_id").limit(TRAINING_TEXTS) for label in (0, 1)]
-    rows = documents.join(F.broadcast(ranked[0].union(ranked[1])), documents["doc_id"] == F.col("labelled_id")).select("doc_id", "text", "label").toPandas()
+    texts = documents.select("doc_id", "text")
+    found = texts.join(F.broadcast(ranked[0].union(ranked[1])), F.col("doc_id") == F.col("labelled_id"))
+    so_far = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id", "text").rowsBetween(Window.unboundedPreceding, 0)
+    size = F.coalesce(F.sum(F.octet_length("text")).over(so_far), F.lit(0))
+    rows = found.withColumn("size", size).where(F.col("size") <= TRAINING_BYTES).select("doc_id", "text", "label").toPandas()
     rows = rows.sort_values(["doc_id", "text"])
     return rows["text"].fillna("").tolist(), rows["label"].to_numpy(np.int64)
 
@@ -169,7 +177,8 @@ def score_texts(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
     Scores lie between 0 and 1 and depend on nothing but the text. NULL and empty texts have
     no words and get the score of an empty window. Labels other than 0 and 1 are ignored; with
-    only one label present all scores are equal.
+    only one label present all scores are equal. Repeated rows are scored one by one; further
+    columns of ``documents`` are ignored, whatever their names.
     """
     model = documents.sparkSession.sparkContext.broadcast(train(*training_texts(documents, labels)))
 

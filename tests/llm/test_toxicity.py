@@ -42,3 +42,12 @@ def test_separates_held_out_texts_and_scores_odd_ones(spark):
     assert len(scores) == 300 + len(ODD) and all(0 <= score <= 1 for score in scores.values())
     assert np.mean([(scores[k] >= 0.5) == k % 2 for k in range(200, 300)]) > 0.95
     assert toxicity.score_texts(frame, labels.limit(0)).count() == 300 + len(ODD)
+
+
+def test_columns_named_like_the_labels_change_nothing(spark):
+    rows = [(k, text(k, 8), 1 - k % 2, "x") for k in range(12)] * 2
+    frame = spark.createDataFrame(rows, "doc_id long, text string, label int, toxic string")
+    labels = spark.createDataFrame([(k, k % 2) for k in range(8)], "doc_id long, toxic int")
+    found = toxicity.score_texts(frame, labels).collect()
+    assert sorted(found) == sorted(toxicity.score_texts(frame.select("doc_id", "text"), labels).collect())
+    assert len(found) == len(rows)
