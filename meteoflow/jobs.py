@@ -12,6 +12,7 @@ stations' registered names for the name-based jobs.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from meteoflow import sources
 from meteoflow.functions import read_measure
-from meteoflow.plans import batch, climate, compare, gaps, landing, maintained, monthly, network, pairs, regional
+from meteoflow.plans import batch, climate, compare, forecast, gaps, history, landing, maintained, monthly, network, pairs, regional, twins
 from meteoflow.plans import current as current_plan
 from meteoflow.plans.observations import clean_observations
 
@@ -267,6 +268,15 @@ def refresh_monthly_summary_job(spark: SparkSession, root: str, target: str | No
     return maintained.read_summary(spark, target)
 
 
+def monthly_summary_history_job(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Every state of the monthly station summary, extended batch by batch; returns the table."""
+    target = target or sources.fresh_dir(spark, "summary_history")
+    history.extend_history(
+        spark, sources.readings(spark, root), sources.uploads(spark, root, ("upload_id", "station_id")), target, BATCH_PERIOD
+    )
+    return history.read_history(spark, target)
+
+
 def late_files_report_job(spark: SparkSession, root: str) -> DataFrame:
     """Per delivered file, its latest reading date and days until it landed."""
     return landing.late_files_report(
@@ -427,18 +437,17 @@ def monthly_anomalies_job(spark: SparkSession, root: str, years: Iterable[int] =
     return climate.monthly_anomalies(current_readings(spark, root), years)
 
 
-def _stored_anomalies(spark, root, years):
-    """Monthly anomalies written to the shared folder, for jobs that read them more than once."""
-    path = sources.fresh_dir(spark, "monthly_anomalies")
-    anomalies = monthly_anomalies_job(spark, root, years)
-    anomalies.write.parquet(path)
-    return spark.read.schema(anomalies.schema).parquet(path)
+def _stored(spark, frame, label):
+    """``frame`` written to the shared folder, for jobs that read it more than once."""
+    path = sources.fresh_dir(spark, label)
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
 
 
 def neighbour_check_job(spark: SparkSession, root: str, k: int = 5, years: Iterable[int] = DEFAULT_YEARS) -> DataFrame:
     """Each station's monthly temperature anomaly beside that of its nearest stations."""
     stations = sources.stations(spark, root, ("station_id", "latitude", "longitude"))
-    return network.neighbour_check(_stored_anomalies(spark, root, years), stations, k)
+    return network.neighbour_check(_stored(spark, monthly_anomalies_job(spark, root, years), "monthly_anomalies"), stations, k)
 
 
 def anomaly_map_job(spark: SparkSession, root: str, radius_km: float = 250.0, years: Iterable[int] = DEFAULT_YEARS) -> DataFrame:
@@ -460,6 +469,20 @@ def station_yearbook_job(spark: SparkSession, root: str, hot: float = 30.0, wet:
     return climate.station_yearbook(current_plan.current_readings(lines, ("precip",)), hot, wet)
 
 
+def climate_twins_job(spark: SparkSession, root: str, years: Iterable[int] = DEFAULT_YEARS) -> DataFrame:
+    """For every station the one in another region with the most similar year."""
+    stations = sources.stations(spark, root, ("station_id", "region_code"))
+    profiles = twins.yearly_profiles(monthly_anomalies_job(spark, root, years), stations)
+    return twins.climate_twins(_stored(spark, profiles, "yearly_profiles"))
+
+
+def temperature_forecast_job(
+    spark: SparkSession, root: str, cut_off: dt.datetime = dt.datetime(2022, 12, 5, tzinfo=dt.timezone.utc), days: int = 28
+) -> DataFrame:
+    """Daily temperature of every station for ``days`` days from ``cut_off`` on."""
+    return forecast.temperature_forecast(typed(spark, root), cut_off, days)
+
+
 def heat_waves_job(spark: SparkSession, root: str, threshold: float = 30.0, min_days: int = 3) -> DataFrame:
     """Every heat wave of every registered station."""
     return climate.heat_waves(current_readings(spark, root), threshold, min_days)

@@ -162,18 +162,18 @@ def write_batch(df: DataFrame, table: str, batch: str) -> None:
     )
 
 
+def read_batches(spark: SparkSession, table: str, schema: str, batches: list[str]) -> DataFrame:
+    """All rows that ``batches`` wrote, with their ``batch`` and ``part``."""
+    schema += ", batch string, part string"
+    if not batches:
+        return spark.createDataFrame([], schema)
+    paths = [os.path.join(_data_dir(table), f"batch={b}") for b in batches]
+    return spark.read.schema(schema).option("basePath", _data_dir(table)).parquet(*paths)
+
+
 def read_appended(spark: SparkSession, table: str, schema: str) -> DataFrame:
     """All rows of every committed batch of an append-only table."""
-    done = sorted(committed_batches(spark, table, reload=True))
-    if not done:
-        return spark.createDataFrame([], schema)
-    paths = [os.path.join(_data_dir(table), f"batch={b}") for b in done]
-    return (
-        spark.read.schema(schema + ", batch string, part string")
-        .option("basePath", _data_dir(table))
-        .parquet(*paths)
-        .drop("batch", "part")
-    )
+    return read_batches(spark, table, schema, sorted(committed_batches(spark, table, reload=True))).drop("batch", "part")
 
 
 def live_paths(spark: SparkSession, table: str, parts=None, reload: bool = True) -> list[str]:

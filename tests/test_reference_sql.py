@@ -36,6 +36,8 @@ ODD_NAMES = [
     "anomaly_map",
     "pair_breaks",
     "station_yearbook",
+    "climate_twins",
+    "monthly_summary_history",
 ]
 
 
