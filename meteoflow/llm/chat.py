@@ -44,14 +44,16 @@ LAYOUTS = (
     (Source("", "instruction", role="user"),),
     (Source("", "output", role="assistant"),),
 )
+# Fields that describe a record or turn but hold none of its text; layouts are told without them.
+DESCRIPTIVE = {"id", "conversation_id", "turn_id", "source", "dataset", "lang", "language", "license", "model", "score", "timestamp", "created_at"}
 # Role names of other layouts and what they are called here.
 ROLE_NAMES = {"human": "user", "gpt": "assistant"}
 
 
 def field_paths(value: object, path: str = "") -> set[str]:
-    """Paths of all leaves in a parsed record; list items share one path."""
+    """Paths of all leaves in a parsed record, but for descriptive fields; list items share one path."""
     if isinstance(value, dict):
-        return set().union(*[field_paths(item, f"{path}.{name}") for name, item in value.items()])
+        return set().union(*[field_paths(item, f"{path}.{name}") for name, item in value.items() if name not in DESCRIPTIVE])
     if isinstance(value, list):
         return set().union(*[field_paths(item, f"{path}[]") for item in value])
     return {path}

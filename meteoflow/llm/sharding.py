@@ -99,6 +99,40 @@ def add_shard(slot_map: DataFrame, sizes: DataFrame, shards: int) -> DataFrame:
     )
 
 
+def rebalance(slot_map: DataFrame, sizes: DataFrame, shards: int) -> DataFrame:
+    """The next version of ``slot_map`` after slot ``sizes`` have drifted apart.
+
+    Shards above the mean size give slots worth their surplus, smallest first, to shards
+    below it; slots new to the map go there too. All other slots keep their shard, so hardly
+    more bytes move than must. Afterwards a shard is off the mean by a few slots at most,
+    unless one slot alone exceeds it. All work is on one row per slot.
+    """
+    slots = slot_map.select("virtual_slot", "shard").join(sizes.select("virtual_slot", "n_bytes"), "virtual_slot", "full").fillna(0, ["n_bytes"])
+    whole, of_shard = Window.partitionBy(F.lit(0)), Window.partitionBy("shard")
+    mean = F.sum("n_bytes").over(whole) / shards
+    given = F.sum("n_bytes").over(of_shard.orderBy("n_bytes", "virtual_slot")) <= F.sum("n_bytes").over(of_shard) - mean
+    moves = F.col("shard").isNull() | (given & (F.col("n_bytes") > 0))
+    slots = stored(slots.withColumns({"mean": mean, "moves": moves}), "shard-moves")
+
+    # Free room of the shards and moving slots, each laid end to end from 0 to 1.
+    kept = slots.where("not moves").groupBy("shard").agg(F.sum("n_bytes").alias("kept"))
+    every = slots.agg(F.max("mean").alias("mean")).withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
+    room = every.join(kept, "shard", "left").withColumn("width", F.col("mean") - F.coalesce("kept", F.lit(0))).where("width > 0")
+    room = room.withColumn("virtual_slot", F.lit(None).cast("int"))
+    moving = slots.where("moves").withColumn("width", F.col("n_bytes").cast("double"))
+
+    def laid(frame: DataFrame, order: str, share: float) -> DataFrame:
+        """``share`` of its own width before the end of each row is where it stands."""
+        end = F.sum("width").over(whole.orderBy(order))
+        return frame.withColumn("at", (end - share * F.col("width")) / F.sum("width").over(whole)).select("at", "virtual_slot", "shard")
+
+    line = laid(room, "shard", 1.0).union(laid(moving.withColumn("shard", F.lit(None).cast("int")), "virtual_slot", 0.5))
+    taker = F.last("shard", ignorenulls=True).over(whole.orderBy("at", F.col("shard").isNull()))
+    moved = line.withColumn("taker", taker).where("virtual_slot is not null").select("virtual_slot", "taker")
+    version = slot_map.agg((F.max("version") + 1).alias("version")).first()["version"]
+    return slots.join(moved, "virtual_slot", "left").select("virtual_slot", F.coalesce("taker", "shard").alias("shard"), F.lit(version).alias("version"))
+
+
 def assign(slotted: DataFrame, slot_map: DataFrame, sizes: DataFrame) -> DataFrame:
     """Shard and place within it for every record of ``slotted``.
 

@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meteoflow.llm.arrow import map_texts
@@ -169,6 +169,31 @@ def band_pairs(profiles: DataFrame) -> DataFrame:
     return bands.join(typical.where("n > 1").drop("n"), "band").where("doc_id != right").select(F.col("doc_id").alias("left"), "right")
 
 
+def number_components(postings: DataFrame) -> DataFrame:
+    """Number the components of each token from 0; tokens of one component only are left out."""
+    ends = postings.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    met = stored(ends.where("low != high").select("token"), "similar-tokens")
+    owners = postings.select("token", "component").join(broadcast_if_small(met), "token", "left_semi").distinct()
+    of_token = Window.partitionBy("token")
+    number = F.row_number().over(of_token.orderBy("component")) - 1
+    return stored(owners.withColumns({"number": number, "last": F.count("*").over(of_token) - 1}), "similar-numbers")
+
+
+def across_components(postings: DataFrame) -> DataFrame:
+    """All pairs of ``postings`` with one token but different components, as left_ and right_ columns.
+
+    Written in binary, two different numbers of components agree down to one digit, which is
+    0 for the smaller and 1 for the larger. Their postings meet at that digit only. So each
+    pair is found once, and the members of a large component never meet each other.
+    """
+    digits = F.sequence(F.lit(0), F.length(F.bin("last")) - 1)
+    placed = postings.join(broadcast_if_small(number_components(postings)), ["token", "component"]).withColumn("digit", F.explode(digits))
+    placed = placed.withColumns({"above": F.expr("shiftright(number, digit + 1)"), "bit": F.expr("shiftright(number, digit) % 2")})
+    meeting = ["token", "digit", "above"]
+    sided = lambda bit, side: placed.where(F.col("bit") == bit).select(*meeting, *[F.col(name).alias(f"{side}_{name}") for name in postings.columns if name != "token"])
+    return sided(0, "left").join(sided(1, "right"), meeting)
+
+
 def prefix_pairs(profiles: DataFrame, percent: int) -> DataFrame:
     """Candidate pairs between components: they share prefix shingles and may be similar enough.
 
@@ -181,32 +206,21 @@ def prefix_pairs(profiles: DataFrame, percent: int) -> DataFrame:
         .select("doc_id", "component", "n_shingles", "parity", F.col("at.prefix").alias("token"), F.col("at.place").alias("place"))
         .where(F.col("place") <= n - F.ceil(percent * n / 100))
     )
-    components = postings.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    met = stored(components.where("low != high").select("token"), "similar-tokens")
-    postings = postings.join(broadcast_if_small(met), "token", "left_semi")
-    named = lambda side: postings.select("token", *[F.col(name).alias(f"{side}_{name}") for name in postings.columns if name != "token"])
-
-    sizes = F.col("short_n_shingles") + F.col("long_n_shingles")
-    rest = F.least(F.col("short_n_shingles") - F.col("short_place"), F.col("long_n_shingles") - F.col("long_place"))
-    ordered = F.struct("short_n_shingles", "short_component") < F.struct("long_n_shingles", "long_component")
-    differ = sum(F.bit_count(F.col("short_parity")[k].bitwiseXOR(F.col("long_parity")[k])) for k in range(PARITY_BITS // 64))
-    may_link = (
-        (F.col("short_component") != F.col("long_component"))
-        & ordered
-        & ((100 + percent) * rest >= percent * sizes)
-        & ((100 + percent) * differ <= (100 - percent) * sizes)
-    )
-    pairs = named("short").join(named("long"), "token").where(may_link).select(F.col("short_doc_id").alias("short"), F.col("long_doc_id").alias("long"))
+    sizes = F.col("left_n_shingles") + F.col("right_n_shingles")
+    rest = F.least(F.col("left_n_shingles") - F.col("left_place"), F.col("right_n_shingles") - F.col("right_place"))
+    differ = sum(F.bit_count(F.col("left_parity")[k].bitwiseXOR(F.col("right_parity")[k])) for k in range(PARITY_BITS // 64))
+    may_link = ((100 + percent) * rest >= percent * sizes) & ((100 + percent) * differ <= (100 - percent) * sizes)
+    pairs = across_components(postings).where(may_link).select(F.col("left_doc_id").alias("left"), F.col("right_doc_id").alias("right"))
     pairs = stored(pairs.distinct(), "similar-candidates")
 
     details = profiles.select("doc_id", "matches", "prefix")
     sided = lambda side: details.select(*[F.col(name).alias(side if name == "doc_id" else f"{side}_{name}") for name in details.columns])
-    shared = F.size(F.array_intersect("short_prefix", "long_prefix"))
+    shared = F.size(F.array_intersect("left_prefix", "right_prefix"))
     return (
-        pairs.join(sided("short"), "short")
-        .join(sided("long"), "long")
-        .where(shared >= F.least("short_matches", "long_matches"))
-        .select(F.col("short").alias("left"), F.col("long").alias("right"))
+        pairs.join(sided("left"), "left")
+        .join(sided("right"), "right")
+        .where(shared >= F.least("left_matches", "right_matches"))
+        .select("left", "right")
     )
 
 

@@ -28,3 +28,11 @@ def test_layouts_round_trip(spark):
     digests = {row.conv_id: row for row in chat.digest_conversations(formatted).collect()}
     assert len({digests[conv].turns_sha256 for conv in range(4)}) == 1 and digests[0].n_turns == 2 * len(TEXTS)
     assert chat.digest_conversations(formatted.limit(0)).count() == 0
+
+
+def test_descriptive_fields_do_not_hide_a_layout():
+    # Made-up records.
+    assert chat.turns_of('{"id": 7, "prompt": "a", "completion": "b", "source": "x"}') == [("user", "a"), ("assistant", "b")]
+    assert chat.turns_of('{"messages": [{"role": "user", "content": "a", "turn_id": 1}], "lang": null}') == [("user", "a")]
+    unknown = '{"prompt": "a", "context": "b"}'
+    assert chat.turns_of(unknown) == [(None, unknown)]

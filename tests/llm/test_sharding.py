@@ -26,3 +26,25 @@ def test_added_shard_takes_rows_only_into_itself(spark):
     moved = {slot for slot in old if old[slot].shard != new[slot].shard}
     assert old.keys() == new.keys() and {new[slot].shard for slot in moved} == {4}
     assert 0.15 < len(moved) / len(old) < 0.25 and {row.version for row in new.values()} == {2}
+
+
+def test_rebalancing_evens_out_a_skewed_batch(spark):
+    sizes = lambda rows: spark.createDataFrame(rows, "virtual_slot int, n_rows long, n_bytes long")
+    before = sharding.first_map(sizes([(slot, 1, 100) for slot in range(200)]), 4)
+    old = {row.virtual_slot: row.shard for row in before.collect()}
+    # Slots of the first shard grow threefold, and ten slots are new.
+    grown = {slot: 300 if old.get(slot) == 0 else 100 for slot in range(210)}
+    rows = sharding.rebalance(before, sizes([(slot, 1, size) for slot, size in grown.items()]), 4).collect()
+    new = {row.virtual_slot: row.shard for row in rows}
+    loads = [sum(grown[slot] for slot in new if new[slot] == shard) for shard in range(4)]
+    assert len(rows) == len(new) == 210 and max(loads) - min(loads) <= 600
+    moved = [slot for slot in old if old[slot] != new[slot]]
+    assert all(old[slot] == 0 for slot in moved) and sum(grown[slot] for slot in moved) <= 15000 - sum(grown.values()) / 4
+    assert {row.version for row in rows} == {2}
+
+
+def test_rebalancing_leaves_even_shards_alone(spark):
+    sizes = spark.createDataFrame([(slot, 1, 100) for slot in range(40)], "virtual_slot int, n_rows long, n_bytes long")
+    before = sharding.first_map(sizes, 4)
+    place = lambda slot_map: {row.virtual_slot: row.shard for row in slot_map.collect()}
+    assert place(sharding.rebalance(before, sizes, 4)) == place(before)

@@ -40,3 +40,12 @@ def test_keeps_one_and_takes_empty_tables(spark):
     kept = similarity_join.keep_one_of_each(frame)
     assert kept.columns == frame.columns and sorted(row.doc_id for row in kept.collect()) == [0, 1, 3, 4]
     assert similarity_join.similar_groups(frame.limit(0)).count() == 0
+
+
+def test_components_meet_each_other_but_not_themselves(spark):
+    rows = [(doc, token, component) for token in (1, 2, 3) for doc, component in enumerate([5] * 40 + [7, 7, 9, 12, 30][: 2 * token - 1])]
+    rows += [(doc, 4, 5) for doc in range(40)]
+    met = similarity_join.across_components(spark.createDataFrame(rows, "doc_id long, token long, component long"))
+    found = sorted((row.token, row.left_doc_id, row.right_doc_id) for row in met.collect())
+    pairs = [(t, a, b) for a, t, one in rows for b, u, other in rows if t == u and one < other]
+    assert found == sorted(pairs)
