@@ -1,19 +1,19 @@
 """Gaps and comparisons for every registered station pair at once.
 
 A pair's series are the typed lines of its two registered stations, whatever
-names the lines carry. For gaps, only the right side is tied to pair ids (each
+names the lines carry. For daily gaps, only the right side is tied to pair ids (each
 right line yields at least one output row per pair anyway); the left side is
 matched on (left station, date), so a station's left lines are read once
-however many pairs use it, and for the monthly maximum both sides are first
-reduced to per-(station, date) extremes. Comparisons join pair sides to
+however many pairs use it. For monthly results the lines of both sides meet in one
+aggregate per pair and date. Comparisons join pair sides to
 per-(station, month) statistics. Pairs registered twice appear under each id.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meteoflow.functions import abs_difference, month_key, round_half_up
@@ -58,14 +58,34 @@ def pair_daily_gap(typed: DataFrame, pairs: DataFrame) -> DataFrame:
     )
 
 
+def _pair_dates(lines: DataFrame, pairs: DataFrame, facts: Mapping[str, Column]) -> DataFrame:
+    """One row per pair and date on which its right station has lines, with ``facts`` of both sides.
+
+    Lines are read once and meet by pair and month before they are aggregated: most dates
+    have one line, so aggregating where they are read would only hold them all in memory.
+    ``left_lines`` and ``right_lines`` count each side's lines; a NULL date has no left lines.
+    """
+    left_dated = (F.col("side") == LEFT) & F.col("datetime").isNotNull()
+    counts = {"left_lines": F.count(F.when(left_dated, 1)), "right_lines": F.count(F.when(F.col("side") == RIGHT, 1))}
+    sided = lines.join(pair_sides(pairs), "station_id").drop("station_id").withColumn("month", month_key("datetime"))
+    dates = sided.repartition("pair_id", "month").groupBy("pair_id", "month", "datetime")
+    return dates.agg(*[fact.alias(name) for name, fact in (counts | dict(facts)).items()]).where("right_lines > 0")
+
+
 def pair_monthly_max_gap(typed: DataFrame, pairs: DataFrame) -> DataFrame:
     """Largest rounded same-date temperature difference per pair and month."""
-    lines = typed.select("station_id", "datetime", "temp")
-    r_ext = _right_of_pairs(gaps.date_extremes(lines, ("station_id",), "r_"), pairs)
-    l_ext = gaps.date_extremes(lines.where(F.col("datetime").isNotNull()), ("station_id",), "l_")
-    l_ext = l_ext.withColumnRenamed("station_id", "left_station_id")
-    per_date = gaps.gap_from_extremes(r_ext, l_ext, keys=("left_station_id",), carry=("pair_id",))
-    return per_date.groupBy("pair_id", "month").agg(F.max("max_difference").alias("max_difference"))
+    facts, flags = {}, {}
+    for prefix, side in (("l_", LEFT), ("r_", RIGHT)):
+        temp = F.when(F.col("side") == side, F.col("temp"))
+        low, high = F.col(f"{prefix}lo"), F.col(f"{prefix}hi")
+        facts |= {f"{prefix}lo": F.min(temp), f"{prefix}hi": F.max(temp)}
+        # NaN is the greatest value, so the two extremes tell all that a gap depends on.
+        flags |= {f"{prefix}has": high.isNotNull(), f"{prefix}nan": F.isnan(high)}
+        flags |= {f"{prefix}pinf": high == float("inf"), f"{prefix}ninf": low == float("-inf")}
+    dates = _pair_dates(typed.select("station_id", "datetime", "temp"), pairs, facts).withColumns(flags)
+    matched = F.col("left_lines") > 0
+    gap = dates.select("pair_id", F.when(matched, F.col("month")).alias("month"), gaps.largest_gap(matched).alias("gap"))
+    return gap.groupBy("pair_id", "month").agg(F.max("gap").alias("max_difference"))
 
 
 def pair_gap_year_over_year(pair_gaps: DataFrame, years: Iterable[int] = DEFAULT_YEARS) -> DataFrame:
@@ -102,22 +122,13 @@ def pair_match_counts(typed: DataFrame, pairs: DataFrame) -> DataFrame:
     """Per pair and month of the right side's date: right lines with and without a left match.
 
     A right line is matched when a line of the pair's left station has the
-    same date text. Lines are first counted per (station, date), and the left
-    side is reduced to its distinct dates, so every join sees one row per
-    station date. month is the first seven characters of the right date (NULL
+    same date text. month is the first seven characters of the right date (NULL
     for a NULL date).
     """
-    per_date = typed.groupBy("station_id", "datetime").agg(F.count(F.lit(1)).alias("n"))
-    right = _right_of_pairs(per_date, pairs)
-    left_dates = (
-        per_date.where(F.col("datetime").isNotNull())
-        .select(F.col("station_id").alias("left_station_id"), "datetime")
-        .withColumn("_hit", F.lit(True))
-    )
-    joined = right.join(left_dates, ["left_station_id", "datetime"], "left")
-    hit = F.coalesce(F.col("_hit"), F.lit(False))
-    return joined.groupBy("pair_id", month_key("datetime").alias("month")).agg(
-        F.sum("n").alias("right_lines"),
-        F.sum(F.when(hit, F.col("n")).otherwise(0)).alias("matched_lines"),
-        F.sum(F.when(hit, 0).otherwise(F.col("n"))).alias("unmatched_lines"),
+    dates = _pair_dates(typed.select("station_id", "datetime"), pairs, {})
+    lines, matched = F.col("right_lines"), F.col("left_lines") > 0
+    return dates.groupBy("pair_id", "month").agg(
+        F.sum(lines).alias("right_lines"),
+        F.sum(F.when(matched, lines).otherwise(0)).alias("matched_lines"),
+        F.sum(F.when(matched, 0).otherwise(lines)).alias("unmatched_lines"),
     )

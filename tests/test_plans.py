@@ -56,3 +56,9 @@ def test_monthly_scan_reads_only_needed_columns(spark, small):
 def test_partial_aggregation_before_shuffle(spark, small):
     plan = _plan(monthly.monthly_summary(jobs.observations(spark, small)))
     assert "partial_avg" in plan and "partial_max" in plan
+
+
+@pytest.mark.parametrize("plan_of", [pairs.pair_monthly_max_gap, pairs.pair_match_counts])
+def test_monthly_pair_results_read_the_lines_once(spark, small, plan_of):
+    plan = _plan(plan_of(_typed(spark, small), sources.station_pairs(spark, small)))
+    assert plan.count("/readings.parquet") == 1
