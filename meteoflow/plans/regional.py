@@ -45,6 +45,8 @@ def station_coverage(readings: DataFrame, uploads: DataFrame) -> DataFrame:
     days = (
         readings.select("upload_id", leading_date("datetime").alias("day"))
         .where(F.col("day").isNotNull())
+        # Most lines have a day of their own: dealt out first, no task holds a whole input split.
+        .repartition("upload_id", "day")
         .distinct()
     )
     station_of = uploads.select("upload_id", "station_id").where(F.col("station_id").isNotNull())
