@@ -231,12 +231,14 @@ def validate_uploads_job(spark: SparkSession, root: str) -> DataFrame:
 def quarantine_readings_job(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Set failing lines aside with reasons; returns the quarantined lines as written.
 
-    All lines are checked and written in one pass, failing ones below ``passed=false`` and the
-    others, unchanged but for an empty ``reasons``, below ``passed=true``.
+    Failing lines go below ``passed=false`` and the others, unchanged but for an empty ``reasons``,
+    below ``passed=true``. Each kind is written by itself, because a task that writes both must
+    first sort all its lines.
     """
     target = target or sources.fresh_dir(spark, "quarantine")
     checked = landing.checked_lines(sources.readings(spark, root))
-    checked.write.mode("overwrite").partitionBy("passed").parquet(target)
+    for passed in ("false", "true"):
+        checked.where(F.col("passed") == (passed == "true")).drop("passed").write.mode("overwrite").parquet(f"{target}/passed={passed}")
     return spark.read.schema(checked.schema).parquet(target).where("not passed").drop("passed")
 
 
