@@ -92,7 +92,16 @@ def checked_lines(readings: DataFrame) -> DataFrame:
 
 def drop_repeated_lines(readings: DataFrame) -> DataFrame:
     """One row per distinct line; NULLs compare equal, text exactly."""
-    return readings.select(*READINGS_COLUMNS).distinct()
+    return same_lines_together(readings).distinct()
+
+
+def same_lines_together(readings: DataFrame) -> DataFrame:
+    """Lines dealt out so that equal ones meet.
+
+    Few lines are repeated, so looking for repeats where the lines are read would only hold
+    a whole input split in memory; after dealing, a task holds its own share.
+    """
+    return readings.select(*READINGS_COLUMNS).repartition(*READINGS_COLUMNS)
 
 
 def validate_uploads(readings: DataFrame, uploads: DataFrame, stations: DataFrame) -> DataFrame:
@@ -104,7 +113,7 @@ def validate_uploads(readings: DataFrame, uploads: DataFrame, stations: DataFram
     station names; a last aggregate gives one row per file, and the manifest is
     joined to that.
     """
-    distinct_lines = readings.groupBy(*READINGS_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    distinct_lines = same_lines_together(readings).groupBy(*READINGS_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
     checks = line_checks(distinct_lines)
     n = F.col("n")
     per_name = distinct_lines.groupBy("upload_id", "name").agg(
