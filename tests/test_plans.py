@@ -62,3 +62,19 @@ def test_partial_aggregation_before_shuffle(spark, small):
 def test_monthly_pair_results_read_the_lines_once(spark, small, plan_of):
     plan = _plan(plan_of(_typed(spark, small), sources.station_pairs(spark, small)))
     assert plan.count("/readings.parquet") == 1
+
+
+@pytest.mark.parametrize("name", ["drop_repeated_lines", "validate_uploads", "station_coverage", "monthly_summary_current"])
+def test_lines_are_dealt_out_before_nearly_unique_keys_are_aggregated(spark, small, name):
+    plan = _plan(getattr(jobs, f"{name}_job")(spark, small)).splitlines()
+    scan = next(i for i, line in enumerate(plan) if "/readings.parquet" in line)
+    above = [line for line in reversed(plan[:scan]) if "Exchange hashpartitioning" in line or "Aggregate" in line]
+    assert "Exchange" in above[0]
+
+
+def test_no_sort_before_quarantined_lines_are_written(spark, small, workdir):
+    bad = jobs.quarantine_readings_job(spark, small, workdir)
+    assert {path.rsplit("/", 2)[1] for path in bad.inputFiles()} == {"passed=false", "passed=true"}
+    written = spark.read.parquet(f"{workdir}/passed=true")
+    assert written.count() + bad.count() == sources.readings(spark, small).count()
+    assert written.where("reasons <> ''").count() == 0 and bad.where("reasons = ''").count() == 0
