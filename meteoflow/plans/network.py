@@ -67,7 +67,9 @@ def nearest_stations(stations: DataFrame, k: int = 5) -> DataFrame:
         around = around.withColumn(axis, F.explode(F.sequence(F.col(axis) - 1, F.col(axis) + 1)))
     others = _in_all_cells(candidates).withColumnsRenamed({"station_id": "neighbour_id", "latitude": "other_latitude", "longitude": "other_longitude"})
     apart = angle(F.col("latitude"), F.col("longitude"), F.col("other_latitude"), F.col("other_longitude"))
-    pairs = around.join(others, cell).select("latitude", "longitude", "neighbour_id", F.round(apart * 1e12).alias("distance"))
+    # Few bytes meet here but many pairs come of them, so their number of tasks is fixed.
+    tasks = int(stations.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pairs = around.repartition(tasks, *cell).join(others, cell).select("latitude", "longitude", "neighbour_id", F.round(apart * 1e12).alias("distance"))
     nearest = Window.partitionBy("latitude", "longitude").orderBy("distance", "neighbour_id")
     found = pairs.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= k + 1)
     lists = found.groupBy("latitude", "longitude").agg(F.sort_array(F.collect_list(F.struct("rank", "neighbour_id"))).alias("found"))

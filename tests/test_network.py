@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 
+from meteoflow import sources
 from meteoflow.plans import network
 
 SCHEMA = "station_id long, latitude double, longitude double"
@@ -74,3 +75,8 @@ def test_drifting_sensor_stands_out(spark):
         (4, "2021-01", 0.5, 0, None, None),
         (1, "2021-02", 1.0, 0, None, None),
     }
+
+
+def test_neighbour_search_keeps_its_tasks_however_few_bytes_meet(spark, small):
+    found = network.nearest_stations(sources.stations(spark, small))
+    assert "REPARTITION_BY_NUM" in found._jdf.queryExecution().executedPlan().toString()
