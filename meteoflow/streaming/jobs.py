@@ -11,16 +11,12 @@ stopped.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from meteoflow.functions import MEASURES, is_month_key, month_close_utc, month_key, read_measure
+from meteoflow.functions import MEASURES, divide, is_month_key, month_close_utc, month_key, read_measure
 from meteoflow.plans import gaps as gap_plan
 from meteoflow.plans import incremental as inc
 from meteoflow.plans import maintained
@@ -130,41 +126,27 @@ def read_monthly_summary(spark: SparkSession, out: str) -> DataFrame:
 # --- monthly summary closing each month after a fixed lateness ---------------------------------
 
 
-# State of a measure within an open month: what its mean and extremes need.
-STATE_FIELDS = {"sum": "double", "n": "long", "low": "double", "high": "double"}
-STATE_SCHEMA = ", ".join(f"{measure}_{field} {kind}" for measure in MEASURES for field, kind in STATE_FIELDS.items())
-CLOSED_SCHEMA = "name string, month string, avg_temp string, avg_humidity string, wind_avg string, temp_min string, temp_max string"
-
+# What a month's mean and extremes need of each measure.
+SUMS = {"sum": F.sum, "n": F.count, "low": F.min, "high": F.max}
+SUMS_SCHEMA = "name string, month string, batch long, " + ", ".join(
+    f"{measure}_{fact} {'bigint' if fact == 'n' else 'double'}" for measure in MEASURES for fact in SUMS
+)
 
-def _add_values(known: tuple, values: np.ndarray) -> tuple:
-    """State of a measure after more values. NaN counts as the greatest value."""
-    if not len(values):
-        return known
-    total, n, low, high = known
-    lows, highs = ([] if edge is None else [edge] for edge in (low, high))
-    return float(total + values.sum()), n + len(values), float(np.fmin.reduce([*lows, *values])), float(np.max([*highs, *values]))
 
+def _clock(spark: SparkSession, out: str, number: int) -> tuple:
+    """Latest arrival, in microseconds, before micro-batch ``number`` and with it."""
+    seen = spark.read.schema("newest bigint, batch long").parquet(os.path.join(out, "clock")).where(F.col("batch") <= number)
+    return tuple(seen.agg(F.max(F.when(F.col("batch") < number, F.col("newest"))), F.max("newest")).first())
 
-def _close_month(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Collect a month's values of one series and give its statistics when the month's timer ends.
 
-    Numbers come and go as text, because pandas can't tell NaN from a missing value.
-    """
-    size = len(STATE_FIELDS)
-    if state.hasTimedOut:
-        stats = [state.get[k : k + size] for k in range(0, size * len(MEASURES), size)]
-        state.remove()
-        means = [total / n if n else None for total, n, _, _ in stats]
-        written = [None if value is None else repr(value) for value in (*means, *stats[0][2:])]
-        yield pd.DataFrame([[*key, *written]], columns=CLOSED_SCHEMA.replace(" string", "").split(", "))
-        return
-    known = tuple(state.get) if state.exists else (0.0, 0, None, None) * len(MEASURES)
-    stats = [known[k : k + size] for k in range(0, len(known), size)]
-    for frame in frames:
-        stats = [_add_values(now, frame[measure].dropna().astype(float).to_numpy()) for now, measure in zip(stats, MEASURES)]
-        closes = int(frame["closes"].iloc[0])
-    state.update(tuple(value for now in stats for value in now))
-    state.setTimeoutTimestamp(closes)
+def _closed_months(sums: DataFrame) -> DataFrame:
+    """Statistics of each series and month from the sums of all micro-batches."""
+    merged = sums.groupBy("name", "month").agg(
+        *[(F.sum if fact == "n" else how)(f"{m}_{fact}").alias(f"{m}_{fact}") for m in MEASURES for fact, how in SUMS.items()]
+    )
+    means = {name: divide(f"{m}_sum", f"{m}_n") for name, m in zip(("avg_temp", "avg_humidity", "wind_avg"), MEASURES)}
+    extremes = {"temp_min": F.col("temp_low"), "temp_max": F.col("temp_high")}
+    return merged.withColumns(means | extremes).withColumn("wind_sqrt_avg", F.sqrt("wind_avg")).select("name", "month", *SUMMARY_COLUMNS)
 
 
 def start_monthly_summary_bounded(
@@ -175,28 +157,33 @@ def start_monthly_summary_bounded(
     A line counts only if its month key is well formed and it arrived before
     the first instant of the following month plus ``lateness_days``; the rule
     depends on the line alone, so replays and restarts count the same lines.
-    Every open month of a series is a small state with a timer. The timer runs on the arrival
-    times of all lines, which may be out of order by up to ``disorder``; when it ends, the
-    month's row is written once and its state goes.
-    :func:`end_input` closes what is still open when no more lines will come.
+    Each micro-batch adds its lines up per series and month, once. The clock is the latest
+    arrival so far, and arrivals may be out of order by up to ``disorder``. When it passes a
+    month's end, the sums of that month are merged and its rows written once. A replayed
+    micro-batch replaces its own folders. :func:`end_input` closes what is still open when no
+    more lines will come.
     """
     closes = month_close_utc("month", lateness_days)
-    counting = (
-        lines.select("name", month_key("datetime").alias("month"), *[read_measure(m).cast("string").alias(m) for m in MEASURES], "received_at")
-        .withWatermark("received_at", disorder)
-        .where(is_month_key("month") & (F.col("received_at") < closes))
-        .withColumn("closes", F.unix_millis(closes))
-    )
-    closed = counting.groupBy("name", "month").applyInPandasWithState(
-        _close_month, CLOSED_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
-    )
-    numbers = {name: F.col(name).cast("double") for name in closed.columns[2:]}
-    rows = closed.withColumns(numbers).withColumn("wind_sqrt_avg", F.sqrt("wind_avg")).select("name", "month", *SUMMARY_COLUMNS)
-    return _start(rows.writeStream.format("parquet").option("path", out).outputMode("append"), checkpoint, available_now)
+    sums_dir = os.path.join(out, "sums")
+
+    def each(batch: DataFrame, number: int) -> None:
+        spark = batch.sparkSession
+        typed = batch.select("name", month_key("datetime").alias("month"), *[read_measure(m).alias(m) for m in MEASURES], "received_at")
+        counting = typed.where(is_month_key("month") & (F.col("received_at") < closes))
+        sums = counting.groupBy("name", "month").agg(*[how(m).alias(f"{m}_{fact}") for m in MEASURES for fact, how in SUMS.items()])
+        sums.hint("rebalance", "month").write.mode("overwrite").partitionBy("month").parquet(os.path.join(sums_dir, f"batch={number}"))
+        newest = batch.agg(F.max(F.unix_micros("received_at")).alias("newest"))
+        newest.write.mode("overwrite").parquet(os.path.join(out, "clock", f"batch={number}"))
+        before, now = (F.timestamp_micros(F.lit(time).cast("long")) - F.expr(f"interval {disorder}") for time in _clock(spark, out, number))
+        due = (closes <= now) & F.coalesce(closes > before, F.lit(True))
+        known = spark.read.schema(SUMS_SCHEMA).parquet(sums_dir).where((F.col("batch") <= number) & due)
+        _closed_months(known).write.mode("overwrite").parquet(os.path.join(out, "closed", f"batch={number}"))
+
+    return _start(lines.writeStream.foreachBatch(each), checkpoint, available_now)
 
 
 def end_input(spark: SparkSession, landing: str) -> None:
-    """Deliver a last line that counts nowhere but ends all timers. No later line counts after it."""
+    """Deliver a last line that counts nowhere but closes all months. No later line counts after it."""
     last = {"datetime": F.lit("0001-01-01"), "received_at": F.lit("9999-01-01").cast("timestamp")}
     columns = [last.get(field.split()[0], F.lit(None)).cast(field.split()[1]).alias(field.split()[0]) for field in ss.READINGS_SCHEMA.split(", ")]
     spark.range(1).select(*columns).write.parquet(os.path.join(landing, "end-of-input"))
@@ -204,7 +191,7 @@ def end_input(spark: SparkSession, landing: str) -> None:
 
 def read_monthly_summary_bounded(spark: SparkSession, out: str) -> DataFrame:
     """Months closed so far."""
-    return spark.read.schema(SUMMARY_SCHEMA).parquet(out)
+    return spark.read.schema(SUMMARY_SCHEMA).parquet(os.path.join(out, "closed")).drop("batch")
 
 
 # --- two-series monthly maximum gap ----------------------------------------------------------

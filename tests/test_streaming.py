@@ -66,3 +66,15 @@ def test_nan_and_missing_values_stay_apart_in_closed_months(spark, workdir):
     stream.start_monthly_summary_bounded(landing_stream(spark, landing, 1), out, ckpt).awaitTermination()
     rows = {row.name: (str(row.avg_temp), row.temp_min, str(row.temp_max), row.wind_sqrt_avg) for row in stream.read_monthly_summary_bounded(spark, out).collect()}
     assert rows == {None: ("nan", 2.0, "nan", 1.0), "B": ("None", None, "None", 1.0)}
+
+
+def test_lines_out_of_order_count_while_their_month_is_open(spark, workdir):
+    landing, out, ckpt = (os.path.join(workdir, x) for x in ("landing", "out", "ckpt"))
+    _drop(spark, landing, 0, [("A", "2020-01-05", "10.0", "2020-02-10 00:00:00")])
+    stream.start_monthly_summary_bounded(landing_stream(spark, landing, 1), out, ckpt).awaitTermination()
+    _drop(spark, landing, 1, [("A", "2020-01-06", "20.0", "2020-02-01 00:00:00")])
+    stream.end_input(spark, landing)
+    stream.start_monthly_summary_bounded(landing_stream(spark, landing, 1), out, ckpt).awaitTermination()
+    closed = stream.read_monthly_summary_bounded(spark, out)
+    assert [(row.month, row.avg_temp) for row in closed.collect()] == [("2020-01", 15.0)]
+    assert closed.columns == ["name", "month", "avg_temp", "avg_humidity", "wind_avg", "wind_sqrt_avg", "temp_min", "temp_max"]
