@@ -147,15 +147,16 @@ def commit(spark: SparkSession, table: str, batch: str, months: list, files: Dat
     _RECORDS[table] = known + rows
 
 
-def write_batch(df: DataFrame, table: str, batch: str) -> None:
+def write_batch(df: DataFrame, table: str, batch: str, dealt: bool = False) -> None:
     """Write a batch's rows (with a ``part`` column) below its own folder.
 
     The rebalance hint lets adaptive execution split a hot part over several
     tasks and merge small ones, so no task writes a whole big month alone and
-    small months do not scatter into many tiny files.
+    small months do not scatter into many tiny files. Rows that already lie that
+    way (``dealt``) are written where they are.
     """
     (
-        df.hint("rebalance", "part")
+        (df if dealt else df.hint("rebalance", "part"))
         .write.mode("overwrite")
         .partitionBy("part")
         .parquet(os.path.join(_data_dir(table), f"batch={batch}"))
@@ -249,6 +250,11 @@ def run_batches(
     return ran
 
 
-def parts_of(df: DataFrame, date_col: str = "datetime") -> list:
-    """Distinct month parts of a batch's dates (bounded by the calendar)."""
-    return [r["p"] for r in df.select(month_part(month_key(date_col)).alias("p")).distinct().collect()]
+def parts_of(lines: DataFrame, uploads: DataFrame) -> list:
+    """Distinct month parts of the dates in registered stations' files (bounded by the calendar).
+
+    Lines are reduced to one row per file and part before they meet the manifest.
+    """
+    dated = lines.where(F.col("datetime").isNotNull()).select("upload_id", month_part(month_key("datetime")).alias("p")).distinct()
+    registered = uploads.where(F.col("station_id").isNotNull())
+    return [r["p"] for r in dated.join(registered, "upload_id", "left_semi").select("p").distinct().collect()]

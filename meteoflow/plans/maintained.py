@@ -22,9 +22,8 @@ from meteoflow.plans.current import (
     CURRENT_COLUMNS,
     CURRENT_SCHEMA,
     SUMMARY_TABLE_COLUMNS,
-    merge_current,
+    merge_parts,
     monthly_summary_current,
-    touched_groups,
 )
 from meteoflow.plans.landing import TYPED_COLUMNS, TYPED_SCHEMA, typed_lines
 
@@ -57,21 +56,19 @@ def read_ingested(spark: SparkSession, table: str) -> DataFrame:
     return inc.read_appended(spark, table, TYPED_SCHEMA).select(*TYPED_COLUMNS)
 
 
-def upsert_step(spark: SparkSession, uploads: DataFrame, table: str):
+def upsert_step(spark: SparkSession, uploads: DataFrame, table: str, mark_touched: bool = False):
     """The merge of one batch of lines into the current-readings ``table``.
 
     Returns ``step(batch_lines, label)``, which writes the merged month parts
     below the batch's folder and returns the parts it wrote (to be committed).
+    With ``mark_touched`` the rows tell whether the batch touched their station and month.
     """
 
     def step(batch_lines: DataFrame, batch: str) -> list:
-        typed = typed_lines(batch_lines, uploads).where(
-            F.col("station_id").isNotNull() & F.col("datetime").isNotNull()
-        )
-        parts = inc.parts_of(typed)
+        parts = inc.parts_of(batch_lines, uploads)
         stored = inc.read_live(spark, table, CURRENT_SCHEMA, parts, reload=False).select(*CURRENT_COLUMNS)
-        merged = merge_current(stored, typed)
-        inc.write_batch(merged.withColumn("part", inc.month_part(month_key("datetime"))), table, batch)
+        merged = merge_parts(stored, typed_lines(batch_lines, uploads), mark_touched)
+        inc.write_batch(merged, table, batch, dealt=True)
         return parts
 
     return step
@@ -112,35 +109,31 @@ def refresh_incrementally(
     """
     current_table = os.path.join(root, "current")
     summary_table = os.path.join(root, "summary")
-    upsert = upsert_step(spark, uploads, current_table)
+    upsert = upsert_step(spark, uploads, current_table, mark_touched=True)
 
-    def summarise(batch_lines: DataFrame, batch: str, months: list) -> list:
+    def summarise(batch: str, months: list) -> list:
         if not months:
             return []
-        touched = touched_groups(typed_lines(batch_lines, uploads))
-        live_current = inc.read_live(spark, current_table, CURRENT_SCHEMA, months, reload=False).select(*CURRENT_COLUMNS)
-        fresh = monthly_summary_current(
-            live_current.withColumn("month", month_key("datetime"))
-            .join(touched, ["station_id", "month"], "left_semi")
-            .drop("month")
-        )
-        kept = inc.read_live(spark, summary_table, SUMMARY_SCHEMA, months, reload=False).join(
-            touched, ["station_id", "month"], "left_anti"
-        )
-        out = kept.select(*SUMMARY_TABLE_COLUMNS).unionByName(fresh.select(*SUMMARY_TABLE_COLUMNS))
+        live_current = inc.read_live(spark, current_table, CURRENT_SCHEMA + ", touched boolean", months, reload=False)
+        # Tables written before rows were marked have no marks: all their groups count as touched.
+        fresh = monthly_summary_current(live_current.where(F.coalesce("touched", F.lit(True)))).withColumn("fresh", F.lit(True))
+        kept = inc.read_live(spark, summary_table, SUMMARY_SCHEMA, months, reload=False).withColumn("fresh", F.lit(False))
+        # A group's fresh row replaces the kept one.
+        rows = fresh.unionByName(kept).groupBy("station_id", "month").agg(F.max_by(F.struct(*SUMMARY_TABLE_COLUMNS[2:]), "fresh").alias("row"))
+        out = rows.select("station_id", "month", "row.*")
         inc.write_batch(out.withColumn("part", inc.month_part("month")), summary_table, batch)
         return months
 
     def step(batch_lines: DataFrame, batch: str) -> list:
         months = upsert(batch_lines, batch)
         inc.commit(spark, current_table, batch, months, files=batch_lines)
-        return summarise(batch_lines, batch, months)
+        return summarise(batch, months)
 
     stopped = inc.committed_batches(spark, current_table) - inc.committed_batches(spark, summary_table)
     for batch in sorted(stopped):
         lines = readings.join(inc.files_of(spark, current_table, [batch]), "upload_id", "left_semi")
         months = [m for b, m, _ in inc.committed(spark, current_table, reload=False) if b == batch and m is not None]
-        inc.commit(spark, summary_table, batch, summarise(lines, batch, months), files=lines)
+        inc.commit(spark, summary_table, batch, summarise(batch, months), files=lines)
     return inc.run_batches(spark, readings, summary_table, step, period, max_batches)
 
 

@@ -72,6 +72,13 @@ def test_lines_are_dealt_out_before_nearly_unique_keys_are_aggregated(spark, sma
     assert "Exchange" in above[0]
 
 
+def test_merged_current_readings_move_once(spark, small):
+    typed = _typed(spark, small)
+    plan = _plan(current.merge_parts(current.current_readings(typed), typed)).splitlines()
+    union = next(i for i, line in enumerate(plan) if "Union" in line)
+    assert ["rangepartitioning" in line for line in plan[:union] if "Exchange" in line] == [True]
+
+
 def test_no_sort_before_quarantined_lines_are_written(spark, small, workdir):
     bad = jobs.quarantine_readings_job(spark, small, workdir)
     assert {path.rsplit("/", 2)[1] for path in bad.inputFiles()} == {"passed=false", "passed=true"}
