@@ -52,6 +52,18 @@ def test_refresh_summary_equals_one_shot(spark, small, workdir):
     assert_frames_equal(maintained.read_summary(spark, root), want)
 
 
+def test_merge_marks_only_months_with_new_lines(spark):
+    def rows(*keys):
+        values = [(station, date, "x", 1.0, None, None, upload, None) for station, date, upload in keys]
+        return spark.createDataFrame(values, current.CURRENT_SCHEMA)
+
+    stored = rows((1, "2020-01-01", 1), (1, "2020-02-01", 1), (2, "2020-01-01", 2), (1, "odd", 1), (1, "other", 1))
+    merged = current.merge_parts(stored, rows((1, "2020-01-02", 3), (1, "odd", 3), (None, "2020-01-01", 4)), mark_touched=True)
+    touched = {(row["station_id"], row["datetime"]) for row in merged.where("touched").collect()}
+    assert touched == {(1, "2020-01-01"), (1, "2020-01-02"), (1, "odd")}
+    assert merged.count() == 6
+
+
 def test_files_landing_later_in_a_handled_period_are_picked_up(spark, small, workdir):
     readings, uploads = _inputs(spark, small)
     table = os.path.join(workdir, "late")
