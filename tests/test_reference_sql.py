@@ -38,6 +38,7 @@ ODD_NAMES = [
     "station_yearbook",
     "climate_twins",
     "monthly_summary_history",
+    "temperature_forecast",
 ]
 
 
