@@ -13,11 +13,13 @@ from meteoflow.operators.aggregates import (
 from meteoflow.operators.joins import align_series, join_on_date, side_by_side
 from meteoflow.operators.projection import (
     cast_measures,
+    deal_out,
     derive_column,
     drop_columns,
     filter_years,
     rename_columns,
     select_columns,
+    shuffle_tasks,
 )
 from meteoflow.operators.sorting import sort_by_month, sort_nulls_last
 
@@ -29,6 +31,7 @@ __all__ = [
     "agg_sum",
     "align_series",
     "cast_measures",
+    "deal_out",
     "derive_column",
     "drop_columns",
     "filter_years",
@@ -38,6 +41,7 @@ __all__ = [
     "mean_of",
     "rename_columns",
     "select_columns",
+    "shuffle_tasks",
     "side_by_side",
     "sort_by_month",
     "sort_nulls_last",

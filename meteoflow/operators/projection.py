@@ -1,4 +1,4 @@
-"""Column-level operators: pick, type, derive, drop, rename, filter by year."""
+"""Row and column operators: pick, type, derive, drop, rename, filter by year, deal out by key."""
 
 from __future__ import annotations
 
@@ -40,3 +40,17 @@ def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
 def filter_years(df: DataFrame, years: Iterable[int], month_col: str = "month") -> DataFrame:
     """Keep rows whose month key lies in one of ``years``."""
     return df.where(year_of_month_key(month_col).isin([int(y) for y in years]))
+
+
+def shuffle_tasks(df: DataFrame) -> int:
+    """Number of tasks that the session sets for shuffles."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def deal_out(df: DataFrame, *keys: str) -> DataFrame:
+    """Rows with equal keys in one task, over all tasks that the session sets for shuffles.
+
+    Without their number adaptive execution merges tasks by compressed size. Lines of weather
+    stations compress to a few bytes, so one task would get more of them than its memory holds.
+    """
+    return df.repartition(shuffle_tasks(df), *keys)

@@ -16,13 +16,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meteoflow.functions import MEASURES, divide, month_key, square_root
+from meteoflow.operators import deal_out
 from meteoflow.plans import incremental as inc
 from meteoflow.plans.landing import typed_lines
 
 GROUP = ("station_id", "month")
 VERSION_SCHEMA = (
     "station_id bigint, datetime string, received_at timestamp, upload_id bigint, temp double, humidity double, "
-    "windspeed double, name string, month string"
+    "windspeed double, name string"
 )
 STATE_SCHEMA = (
     "station_id bigint, month string, valid_from timestamp, lines bigint, avg_temp double, avg_humidity double, "
@@ -30,15 +31,16 @@ STATE_SCHEMA = (
 )
 
 
-def reading_versions(typed: DataFrame) -> DataFrame:
+def reading_versions(typed: DataFrame, **facts: Column) -> DataFrame:
     """The reading that each arrival left for a station and date, with its month.
 
     Within one arrival the same line wins as in current readings. Versions can be merged again.
+    Rows of a station and month lie in one task. ``facts`` are further aggregates to add.
     """
-    keyed = typed.where(F.col("station_id").isNotNull() & F.col("datetime").isNotNull())
+    keyed = typed.where(F.col("station_id").isNotNull() & F.col("datetime").isNotNull()).withColumn("month", month_key("datetime"))
     best = F.max(F.struct("upload_id", *MEASURES, "name")).alias("best")
-    found = keyed.groupBy("station_id", "datetime", "received_at").agg(best)
-    return found.select("station_id", "datetime", "received_at", "best.*", month_key("datetime").alias("month"))
+    found = deal_out(keyed, *GROUP).groupBy(*GROUP, "datetime", "received_at").agg(best, *[fact.alias(name) for name, fact in facts.items()])
+    return found.select(*GROUP, "datetime", "received_at", "best.*", *facts)
 
 
 def covering_blocks(start: Column, end: Column) -> Column:
@@ -66,17 +68,28 @@ def levels(total: Column) -> Column:
     return F.sequence(F.lit(0), F.ceil(F.log2(total)).cast("int"))
 
 
-def summary_states(versions: DataFrame) -> DataFrame:
-    """The monthly summary of every station and month after each of its arrivals."""
+def summary_states(versions: DataFrame, fresh: Column | None = None) -> DataFrame:
+    """The monthly summary of every station and month after each of its arrivals.
+
+    Given which versions are ``fresh``, only the states since a group's first fresh one.
+    """
+    fresh = F.lit(True) if fresh is None else fresh
     of_group = Window.partitionBy(*GROUP)
-    number = F.row_number().over(of_group.orderBy("received_at")) - 1
-    arrivals = versions.select(*GROUP, "received_at").distinct().withColumns({"number": number, "total": F.count("*").over(of_group)})
-    replaced = F.lead("received_at").over(Window.partitionBy("station_id", "datetime").orderBy("received_at"))
-    ends = arrivals.select(*GROUP, F.col("received_at").alias("replaced_at"), F.col("number").alias("end"))
+    in_order = of_group.orderBy("received_at")
+    arrivals = (
+        versions.groupBy("station_id", month_key("datetime").alias("month"), "received_at")
+        .agg(F.max(fresh).alias("fresh"))
+        .withColumns({"number": F.row_number().over(in_order) - 1, "total": F.count("*").over(of_group)})
+        .withColumn("since", F.min(F.when(F.col("fresh"), F.col("number"))).over(of_group))
+        .where(F.col("number") >= F.col("since"))
+    )
+    # All steps up to the blocks stay in the task that holds the station's month.
+    end = F.lead("number").over(Window.partitionBy(*GROUP, "datetime").orderBy("received_at"))
     lives = (
-        versions.withColumn("replaced_at", replaced)
-        .join(arrivals, [*GROUP, "received_at"])
-        .join(ends, [*GROUP, "replaced_at"], "left")
+        reading_versions(versions, fresh=F.max(fresh))
+        .withColumns({"number": F.dense_rank().over(in_order) - 1, "touched": F.max("fresh").over(of_group)})
+        .where("touched")
+        .withColumns({"end": end, "total": F.max("number").over(of_group) + 1})
         .withColumn("held", F.explode(covering_blocks(F.col("number"), F.coalesce("end", "total"))))
     )
     sums = {f"{name}_sum": F.sum(name) for name in MEASURES} | {f"{name}_count": F.count(name) for name in MEASURES}
@@ -118,15 +131,14 @@ def extend_history(
     versions_table, states_table = os.path.join(root, "versions"), os.path.join(root, "states")
 
     def step(batch_lines: DataFrame, batch: str) -> list:
-        new = reading_versions(typed_lines(batch_lines, uploads))
-        inc.write_batch(new.withColumn("part", inc.month_part("month")), versions_table, batch)
-        new = inc.read_batches(spark, versions_table, VERSION_SCHEMA, [batch])
-        touched = new.groupBy("part", *GROUP).agg(F.min("received_at").alias("since"))
+        new = typed_lines(batch_lines, uploads).where(F.col("station_id").isNotNull() & F.col("datetime").isNotNull())
+        inc.write_batch(new.withColumn("part", inc.month_part(month_key("datetime"))), versions_table, batch)
+        written = inc.read_batches(spark, versions_table, VERSION_SCHEMA, [batch])
+        parts = [row["part"] for row in written.select("part").distinct().collect()]
         done = inc.committed_batches(spark, versions_table, reload=False)
-        known = inc.read_batches(spark, versions_table, VERSION_SCHEMA, sorted({*done, batch}))
-        states = summary_states(reading_versions(known.join(touched, ["part", *GROUP], "left_semi")))
-        fresh = states.join(touched, list(GROUP)).where(F.col("valid_from") >= F.col("since")).drop("since")
-        inc.write_batch(fresh, states_table, batch)
+        known = inc.read_batches(spark, versions_table, VERSION_SCHEMA, sorted({*done, batch})).where(F.col("part").isin(parts))
+        states = summary_states(known, fresh=F.col("batch") == batch)
+        inc.write_batch(states.withColumn("part", inc.month_part("month")), states_table, batch)
         return []
 
     return inc.run_batches(spark, readings, versions_table, step, period, max_batches)
@@ -137,6 +149,6 @@ def read_history(spark: SparkSession, root: str) -> DataFrame:
     done = sorted(inc.committed_batches(spark, os.path.join(root, "versions")))
     written = inc.read_batches(spark, os.path.join(root, "states"), STATE_SCHEMA, done)
     values = [name for name in written.columns if name not in (*GROUP, "valid_from", "batch", "part")]
-    newest = written.groupBy(*GROUP, "valid_from").agg(F.max_by(F.struct(*values), "batch").alias("state"))
+    newest = deal_out(written, *GROUP).groupBy(*GROUP, "valid_from").agg(F.max_by(F.struct(*values), "batch").alias("state"))
     until = F.lead("valid_from").over(Window.partitionBy(*GROUP).orderBy("valid_from"))
     return newest.select(*GROUP, "valid_from", until.alias("valid_to"), "state.*")

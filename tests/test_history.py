@@ -41,3 +41,19 @@ def test_batches_and_late_files_give_the_same_history(spark, small, workdir):
     history.extend_history(spark, readings, uploads, root, "year")
     assert history.extend_history(spark, readings, uploads, root, "year") == 0
     assert_same_rows(history.read_history(spark, root), duck(small), reference_sql.load("monthly_summary_history"))
+
+
+def test_fresh_versions_give_the_states_from_their_arrival_on(spark):
+    at = lambda hour: dt.datetime(2022, 1, 3, hour, tzinfo=dt.timezone.utc)
+    lines = [(1, 5, "2022-01-01", 1.0, at(1)), (3, 5, "2022-01-01", 4.0, at(3)), (2, 5, "2022-01-02", 2.0, at(2)), (4, 6, "2022-01-01", 1.0, at(4))]
+    schema = "upload_id long, station_id long, datetime string, temp double, received_at timestamp"
+    versions = spark.createDataFrame(lines, schema).selectExpr("*", "'a' as name", "0d as humidity", "1d as windspeed")
+    states = history.summary_states(versions, fresh=F.col("upload_id") == 2).orderBy("valid_from").collect()
+    assert [(row.station_id, row.lines, row.avg_temp) for row in states] == [(5, 2, 1.5), (5, 2, 3.0)]
+
+
+def test_versions_of_a_month_move_once(spark):
+    schema = "upload_id long, station_id long, datetime string, temp double, humidity double, windspeed double, name string, received_at timestamp"
+    plan = history.summary_states(history.reading_versions(spark.createDataFrame([], schema)))._jdf.queryExecution().executedPlan().toString()
+    # Windows and blocks work on the rows where they lie: no join brings readings and arrivals together.
+    assert plan.count("SortMergeJoin") + plan.count("BroadcastHashJoin") == 1
