@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meteoflow.functions import abs_difference, month_key, round_half_up
+from meteoflow.operators import deal_out
 from meteoflow.plans import compare, gaps
 from meteoflow.plans.monthly import DEFAULT_YEARS, monthly_stats, year_over_year
 
@@ -68,7 +69,7 @@ def _pair_dates(lines: DataFrame, pairs: DataFrame, facts: Mapping[str, Column])
     left_dated = (F.col("side") == LEFT) & F.col("datetime").isNotNull()
     counts = {"left_lines": F.count(F.when(left_dated, 1)), "right_lines": F.count(F.when(F.col("side") == RIGHT, 1))}
     sided = lines.join(pair_sides(pairs), "station_id").drop("station_id").withColumn("month", month_key("datetime"))
-    dates = sided.repartition("pair_id", "month").groupBy("pair_id", "month", "datetime")
+    dates = deal_out(sided, "pair_id", "month").groupBy("pair_id", "month", "datetime")
     return dates.agg(*[fact.alias(name) for name, fact in (counts | dict(facts)).items()]).where("right_lines > 0")
 
 

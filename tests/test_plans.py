@@ -85,3 +85,18 @@ def test_no_sort_before_quarantined_lines_are_written(spark, small, workdir):
     written = spark.read.parquet(f"{workdir}/passed=true")
     assert written.count() + bad.count() == sources.readings(spark, small).count()
     assert written.where("reasons <> ''").count() == 0 and bad.where("reasons = ''").count() == 0
+
+
+SHARED_OUT = {
+    "pair_gaps": PLANS["pair_monthly_max_gap"],
+    "pair_match_counts": jobs.pair_match_counts_job,
+    "repeated_lines": jobs.drop_repeated_lines_job,
+    "current_readings": PLANS["current_readings"],
+    "merged_readings": lambda s, r: current.merge_current(_typed(s, r), _typed(s, r)),
+}
+
+
+@pytest.mark.parametrize("name", sorted(SHARED_OUT))
+def test_lines_are_dealt_out_to_all_shuffle_tasks(spark, small, name):
+    """Tasks merged by compressed size would hold more lines than fit in memory."""
+    assert "REPARTITION_BY_NUM" in _plan(SHARED_OUT[name](spark, small))
