@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meteoflow.functions import MEASURES, is_unreadable, is_valid_datetime, leading_date, month_key, read_measure, utc_date
+from meteoflow.operators import deal_out
 from meteoflow.sources.tables import READINGS_COLUMNS
 
 # Columns of the typed readings table.
@@ -101,7 +102,7 @@ def same_lines_together(readings: DataFrame) -> DataFrame:
     Few lines are repeated, so looking for repeats where the lines are read would only hold
     a whole input split in memory; after dealing, a task holds its own share.
     """
-    return readings.select(*READINGS_COLUMNS).repartition(*READINGS_COLUMNS)
+    return deal_out(readings.select(*READINGS_COLUMNS), *READINGS_COLUMNS)
 
 
 def validate_uploads(readings: DataFrame, uploads: DataFrame, stations: DataFrame) -> DataFrame:
