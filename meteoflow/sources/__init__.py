@@ -1,6 +1,6 @@
 """Table readers, CSV sources and sinks, and the shared work folder."""
 
-from meteoflow.sources.csv_io import CSV_OPTIONS, csv_scan, csv_sink, header_schema, result_scan
+from meteoflow.sources.csv_io import CSV_OPTIONS, csv_folders, csv_scan, csv_sink, header_schema, result_scan
 from meteoflow.sources.tables import (
     READINGS_COLUMNS,
     load_table,
@@ -16,6 +16,7 @@ from meteoflow.sources.workspace import ensure_checkpoint_dir, fresh_dir, shared
 __all__ = [
     "CSV_OPTIONS",
     "READINGS_COLUMNS",
+    "csv_folders",
     "csv_scan",
     "csv_sink",
     "ensure_checkpoint_dir",
